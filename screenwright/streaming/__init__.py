@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The warehouse is a weekly batch build: late and corrected fetches are absorbed by re-running a
+snapshot date (each load replaces its date partition) and by "newest fetch wins" rules, so no
+query needs watermarks or a state store. This package therefore holds no operators; the
+incremental unit of work is :func:`screenwright.plans.pipeline.weekly_ingest` for one date.
+"""
