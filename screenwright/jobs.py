@@ -10,6 +10,7 @@ the JSON shredding.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from screenwright.plans.pipeline import (
 from screenwright.plans.universe import select_universe as _select_universe
 from screenwright.plans.warehouse import RULE_NAMES, Warehouse
 from screenwright.schemas import ENDPOINTS
-from screenwright.session import new_run_folder
+from screenwright.session import local_path, new_run_folder
 from screenwright.sources.landing import pack_price_payloads
 from screenwright.sources.rules import rule_table_counts
 
@@ -36,8 +37,48 @@ S = DEFAULT_SETTINGS
 FIRST_RUN = dt.date(2026, 7, 15)
 
 
+# Warehouses built in this process, by session and input folder; see :func:`warehouse`.
+_BUILT: dict[tuple, Warehouse] = {}
+
+
+def _input_state(root: str) -> tuple:
+    """Size and modification time of each input table under a local ``root`` (empty for remote
+    storage, whose weekly folders are written once and never changed in place)."""
+    base = local_path(root)
+    if base is None or not os.path.isdir(base):
+        return ()
+    state = []
+    for name in sorted(os.listdir(base)):
+        if name.endswith(".parquet"):
+            full = os.path.join(base, name)
+            for dirpath, _, files in os.walk(full) if os.path.isdir(full) else [(base, [], [name])]:
+                for f in files:
+                    st = os.stat(os.path.join(dirpath, f))
+                    state.append((dirpath, f, st.st_size, st.st_mtime_ns))
+    return tuple(state)
+
+
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """A warehouse over ``root`` writing its shared tables to a fresh folder of this job."""
+    """The warehouse over ``root`` for this session.
+
+    Its shared tables (staging, Silver, metrics, scores, marts) are written once, on first use,
+    to a folder under the session's shared storage, and every later job of the session over the
+    same unchanged inputs reads them back instead of shredding the raw JSON again, the way
+    analysts query a warehouse built by the weekly job. A change to the input files of a local
+    folder starts a new build.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), root, _input_state(root))
+    wh = _BUILT.get(key)
+    if wh is None:
+        for old in [k for k in _BUILT if k[:3] == key[:3]]:
+            del _BUILT[old]
+        wh = Warehouse.from_folder(spark, root, S, store=new_run_folder(spark, "tables"))
+        _BUILT[key] = wh
+    return wh
+
+
+def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """A warehouse over ``root`` that shares no written table with earlier jobs."""
     return Warehouse.from_folder(spark, root, S, store=new_run_folder(spark, "tables"))
 
 

@@ -80,7 +80,7 @@ class Warehouse:
         df = build()
         if self.store and name in SHARED_TABLES:
             path = f"{self.store.rstrip('/')}/{name}"
-            df.write.parquet(path)
+            df.write.mode("overwrite").parquet(path)
             df = self.spark.read.parquet(path)
         return df
 
