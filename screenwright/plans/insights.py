@@ -203,7 +203,7 @@ def _trailing_rank(pdf: pd.DataFrame) -> pd.DataFrame:
             lo += 1
         n = i - lo + 1
         below = 0 if np.isnan(x) else nulls + bisect.bisect_left(window, x)
-        out[i] = 0.0 if n == 1 else round(below / (n - 1), 3)
+        out[i] = 0.0 if n == 1 else below / (n - 1)
     return pd.DataFrame({"ticker": pdf["ticker"], "price_date": pdf["price_date"],
                          "per": pdf["per"], "per_percentile_3yr": out})
 
@@ -218,8 +218,10 @@ def trailing_per_percentile_3yr(valuation: DataFrame, years: int = 3) -> DataFra
     """
     v = valuation.select("ticker", "price_date", "per",
                          F.add_months("price_date", -12 * years).alias("window_start"))
-    return v.groupBy("ticker").applyInPandas(
+    ranked = v.groupBy("ticker").applyInPandas(
         _trailing_rank, "ticker string, price_date date, per double, per_percentile_3yr double")
+    # Rounded on the JVM side, half away from zero like every other rounded figure.
+    return ranked.withColumn("per_percentile_3yr", F.round("per_percentile_3yr", 3))
 
 
 def quality_in_drawdown(report: DataFrame, k: int = 20) -> DataFrame:

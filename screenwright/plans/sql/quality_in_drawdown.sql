@@ -1,0 +1,4 @@
+-- Quality stocks (grade A or B under v2) deepest below their one-year high first.
+SELECT ticker, name, grade, normalized_score, drawdown_from_1yr_high FROM report_stock
+WHERE grade IN ('A', 'B') AND drawdown_from_1yr_high IS NOT NULL
+ORDER BY drawdown_from_1yr_high, ticker LIMIT 20
