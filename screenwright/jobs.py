@@ -77,6 +77,12 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     return wh
 
 
+def forget_built_warehouses() -> None:
+    """Drop this process's record of built warehouses, so the next job builds from the raw
+    tables again (its written tables stay where they are)."""
+    _BUILT.clear()
+
+
 def fresh_warehouse(spark: SparkSession, root: str) -> Warehouse:
     """A warehouse over ``root`` that shares no written table with earlier jobs."""
     return Warehouse.from_folder(spark, root, S, store=new_run_folder(spark, "tables"))

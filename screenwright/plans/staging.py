@@ -2,7 +2,7 @@
 
 Each payload is parsed once with a declared schema whose leaves are strings; values are cast
 afterwards, so one bad number becomes NULL without affecting its neighbours. Arrays are unnested
-with an inner ``posexplode``: a NULL or empty payload yields no price, financial or dividend rows.
+with :func:`_unnest`: a NULL or empty payload yields no price, financial or dividend rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,17 @@ from screenwright.schemas import (
 )
 
 _FETCH = ["ticker", "snapshot_date", "ingested_at"]
+
+
+def _unnest(df: DataFrame, array, keep: list, pos: str, value: str) -> DataFrame:
+    """One row per element of ``array`` with its position, no row for a NULL or empty array.
+
+    An inner ``posexplode`` would make the optimizer copy a non-empty-array filter below the
+    projection, where it re-evaluates the JSON parse for every row; the outer form followed by a
+    filter on the position parses each payload exactly once.
+    """
+    out = df.select(*keep, F.posexplode_outer(array).alias(pos, value))
+    return out.where(F.col(pos).isNotNull())
 _CAST = {"text": lambda c: c, "double": parse_double, "long": parse_long}
 
 
@@ -36,8 +47,8 @@ def stg_prices(raw_price_history: DataFrame) -> DataFrame:
     """
     p = (raw_price_history.where(F.col("payload").isNotNull())
          .select(*_FETCH, F.from_json("payload", PRICE_PAYLOAD).alias("p")))
-    bars = p.select(*_FETCH, F.col("p.index").alias("__idx"),
-                    F.posexplode("p.data").alias("__i", "__bar"))
+    bars = _unnest(p.select(*_FETCH, F.col("p.index").alias("__idx"), F.col("p.data")),
+                   F.col("data"), [*_FETCH, "__idx"], "__i", "__bar")
     return bars.select(
         *_FETCH,
         utc_date(F.get(F.col("__idx"), F.col("__i"))).alias("price_date"),
@@ -56,13 +67,16 @@ def stg_financials(raw_financials: DataFrame) -> DataFrame:
     frames = f.select(*_FETCH, F.explode(F.array(*[
         F.struct(F.lit(s).alias("statement"), F.col(f"f.{s}").alias("frame"))
         for s in STATEMENTS])).alias("s"))
-    rows = frames.select(*_FETCH, F.col("s.statement").alias("statement"),
-                         F.col("s.frame.columns").alias("__cols"),
-                         F.col("s.frame.index").alias("__items"),
-                         F.posexplode("s.frame.data").alias("__i", "__row"))
-    cells = rows.select(*_FETCH, "statement",
-                        F.get(F.col("__items"), F.col("__i")).alias("line_item"),
-                        "__cols", F.posexplode("__row").alias("__j", "__cell"))
+    frames = frames.select(*_FETCH, F.col("s.statement").alias("statement"),
+                           F.col("s.frame.columns").alias("__cols"),
+                           F.col("s.frame.index").alias("__items"),
+                           F.col("s.frame.data").alias("__data"))
+    rows = _unnest(frames, F.col("__data"), [*_FETCH, "statement", "__cols", "__items"],
+                   "__i", "__row")
+    rows = rows.select(*_FETCH, "statement", "__cols", "__row",
+                       F.get(F.col("__items"), F.col("__i")).alias("line_item"))
+    cells = _unnest(rows, F.col("__row"), [*_FETCH, "statement", "line_item", "__cols"],
+                    "__j", "__cell")
     return cells.select(*_FETCH, "statement", "line_item",
                         naive_date(F.get(F.col("__cols"), F.col("__j"))).alias("period_end"),
                         parse_double(F.col("__cell")).alias("value"))
@@ -73,7 +87,7 @@ def stg_dividends(raw_dividends: DataFrame) -> DataFrame:
     arrays; a non-payer's empty arrays give no rows."""
     d = (raw_dividends.where(F.col("payload").isNotNull())
          .select(*_FETCH, F.from_json("payload", DIVIDENDS_PAYLOAD).alias("d")))
-    ev = d.select(*_FETCH, F.col("d.index").alias("__idx"),
-                  F.posexplode("d.data").alias("__i", "__amount"))
+    ev = _unnest(d.select(*_FETCH, F.col("d.index").alias("__idx"), F.col("d.data")),
+                 F.col("data"), [*_FETCH, "__idx"], "__i", "__amount")
     return ev.select(*_FETCH, utc_date(F.get(F.col("__idx"), F.col("__i"))).alias("ex_date"),
                      parse_double(F.col("__amount")).alias("dividend"))

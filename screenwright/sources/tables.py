@@ -15,15 +15,19 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
                       cluster_by: Sequence[str] = ()) -> None:
     """Fully rebuild a table at ``path``.
 
-    Rows are shuffled by the partition columns (one writer per partition value, so no swarm of
-    small files) and sorted within each file by the clustering columns, which lets Parquet
-    min/max statistics skip row groups on ticker and date filters.
+    Rows are range-partitioned on the partition columns and then the clustering columns, so each
+    task writes a contiguous run of partition values (a handful of files per task, not one file
+    per value per task) and a value holding a large share of the rows, such as the first weekly
+    fetch with five years of bars, is split across several tasks by ticker instead of landing in
+    one. Files are sorted by the same columns, which lets Parquet min/max statistics skip row
+    groups on ticker and date filters.
     """
     out = df
+    keys = [*partition_by, *cluster_by]
     if partition_by:
-        out = out.repartition(*partition_by)
-    if cluster_by:
-        out = out.sortWithinPartitions(*partition_by, *cluster_by)
+        out = out.repartitionByRange(*keys)
+    if keys:
+        out = out.sortWithinPartitions(*keys)
     w = out.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
