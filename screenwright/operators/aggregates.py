@@ -117,3 +117,19 @@ def approx_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
     return (df.where(F.col(value).isNotNull()).groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx(F.col(value).cast("double"), 0.5, accuracy).alias(out)))
+
+
+def group_median(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], exact: bool = True,
+                 accuracy: int = 10000, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+    """Medians of several columns per group, NULLs ignored, always an observed value.
+
+    ``exact`` gives the lower median (position ceil(n/2) ascending) through
+    :func:`lower_medians`; otherwise one sketch pass gives a value within ``1/accuracy * n``
+    ranks of it. One row per group present in ``df``.
+    """
+    if exact:
+        return lower_medians(df, keys, columns, accuracy, broadcast_max_rows)
+    keys = list(keys)
+    return df.groupBy(*keys).agg(*[
+        F.percentile_approx(F.col(col).cast("double"), 0.5, accuracy).alias(out)
+        for out, col in columns.items()])

@@ -70,7 +70,7 @@ def band_join(values: DataFrame, bands: DataFrame, on: str, value: str, lo: str,
     return values.join(bands, cond, "inner").drop(bands[on])
 
 
-def newest_batch(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_batch(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep all rows of each key's newest batch, the batch being the greatest ``order`` tuple.
 
     The per-key maximum is a partial aggregation; the rows are then kept by a semi join.
@@ -118,5 +118,15 @@ def keyed_product(df: DataFrame, small: DataFrame, max_rows: int = 10_000, tag:
             .select(*df.columns, *[F.col(f"{tag}.{f.name}").alias(f.name) for f in fields]))
 
 
+def dense_spine(entities: DataFrame, variants: DataFrame, facts: DataFrame, keys: Sequence[str],
+                fill: dict[str, Column]) -> DataFrame:
+    """Every entity row paired with every variant (a small rule table), left-joined to the facts
+    on ``keys``; each ``fill`` column replaces the fact column's NULL, so an entity without facts
+    still appears (with a total of 0, say)."""
+    spine = keyed_product(entities, variants)
+    out = spine.join(facts, list(keys), "left")
+    return out.withColumns({name: F.coalesce(F.col(name), value) for name, value in fill.items()})
+
+
 def lit_date(d: dt.date) -> Column:
     return F.lit(d).cast("date")

@@ -18,7 +18,7 @@ def union_tagged(branches: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
     return out
 
 
-def unpivot_non_null(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str,
+def unpivot_metrics(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str,
                      value_col: str, value_type: str = "double") -> DataFrame:
     """Wide to long: one row per id and column whose value is not NULL."""
     casted = df.select(*ids, *[F.col(c).cast(value_type).alias(c) for c in cols])

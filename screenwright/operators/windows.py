@@ -110,6 +110,19 @@ def pearson(a: Column, b: Column) -> Column:
     return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
 
+def rank_correlation(df: DataFrame, keys: Sequence[str], a: str, b: str, out: str,
+                     digits: int = 3) -> DataFrame:
+    """Attach to every row the Pearson correlation of columns ``a`` and ``b`` over its group
+    (ranks as they are, ties not averaged), rounded; NULL when either column is constant.
+
+    The correlation is a grouped aggregate, one small row per group, joined back by broadcast.
+    """
+    keys = list(keys)
+    corr = df.groupBy(*keys).agg(
+        F.round(pearson(F.col(a).cast("double"), F.col(b).cast("double")), digits).alias(out))
+    return df.join(F.broadcast(corr), keys, "left")
+
+
 def growth_streak(df: DataFrame, key: str, order: str, col: str, out: str) -> DataFrame:
     """Consecutive strict rises between adjacent rows, ending at the newest row, per key.
 

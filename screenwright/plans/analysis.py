@@ -17,13 +17,13 @@ from screenwright.operators.aggregates import lower_medians
 from screenwright.operators.joins import join_current_dim, null_safe_join
 from screenwright.operators.topk import numbered_top_k, top_k, top_k_with_ties
 from screenwright.operators.windows import direction, latest_row, running_stats, share_of_total
-from screenwright.plans.marts import at_latest
+from screenwright.plans.marts import latest_snapshot
 
 
 def on_date(df: DataFrame, date: dt.date | str | None, col: str = "snapshot_date") -> DataFrame:
     """Rows of one snapshot date; the table's greatest date when ``date`` is None."""
     if date is None:
-        return at_latest(df, col)
+        return latest_snapshot(df, col)
     return df.where(F.col(col) == F.lit(date).cast("date"))
 
 

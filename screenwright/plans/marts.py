@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.functions.columns import safe_divide
-from screenwright.operators.aggregates import lower_medians
+from screenwright.operators.aggregates import group_median
 from screenwright.operators.joins import join_current_dim, null_safe_join
-from screenwright.operators.windows import direction, history_percentile, pearson
+from screenwright.operators.windows import direction, history_percentile, rank_correlation
 from screenwright.schemas import METRICS
 
 
-def at_latest(df: DataFrame, date_col: str) -> DataFrame:
+def latest_snapshot(df: DataFrame, date_col: str) -> DataFrame:
     """Rows at the table-wide greatest ``date_col``: a semi join to a one-row aggregate."""
     latest = df.agg(F.max(date_col).alias(date_col))
     return df.join(F.broadcast(latest), date_col, "left_semi")
 
 
-def since_years_before_max(df: DataFrame, date_col: str, years: int) -> DataFrame:
+def trailing_period(df: DataFrame, date_col: str, years: int) -> DataFrame:
     """Rows on or after the table-wide greatest ``date_col`` minus ``years`` years."""
     bound = df.agg(F.add_months(F.max(date_col), -12 * years).alias("__from"))
     return df.join(F.broadcast(bound), F.col(date_col) >= F.col("__from"), "left_semi")
@@ -43,10 +43,8 @@ def mart_model_comparison(leaderboard: DataFrame, settings: Settings = DEFAULT_S
         F.max(F.when(m == b, F.col("rank"))).alias("v2_rank"),
         F.max(F.when(m == a, F.col("grade"))).alias("v1_grade"),
         F.max(F.when(m == b, F.col("grade"))).alias("v2_grade"))
-    corr = wide.groupBy("snapshot_date").agg(
-        F.round(pearson(F.col("v1_rank").cast("double"), F.col("v2_rank").cast("double")), 3)
-        .alias("rank_corr_spearman"))
-    return (wide.join(F.broadcast(corr), "snapshot_date", "left")
+    return (rank_correlation(wide, ["snapshot_date"], "v1_rank", "v2_rank",
+                             "rank_corr_spearman", 3)
             .select("ticker", "snapshot_date", "name", "sector", "v1_score", "v2_score",
                     "v1_rank", "v2_rank", "v1_grade", "v2_grade",
                     (F.col("v1_rank") - F.col("v2_rank")).alias("rank_delta"),
@@ -86,15 +84,16 @@ def mart_sector_valuation(metrics: DataFrame, valuation: DataFrame, dim: DataFra
     snapshot and over the last three years of daily valuations (negatives included). A NULL
     sector forms a group of its own but gets NULL medians."""
     acc, bmax = settings.median_sketch_accuracy, settings.broadcast_max_rows
-    latest = join_current_dim(at_latest(metrics, "snapshot_date"), dim, "ticker", "inner",
+    latest = join_current_dim(latest_snapshot(metrics, "snapshot_date"), dim, "ticker", "inner",
                               ["sector", "name"])
-    now = lower_medians(latest.where(F.col("sector").isNotNull()), ["sector"],
-                        {"sector_per_median": "per", "sector_pbr_median": "pbr",
-                         "sector_roe_median": "roe"}, acc, bmax)
-    recent = join_current_dim(since_years_before_max(valuation, "price_date", 3), dim, "ticker",
+    now = group_median(latest.where(F.col("sector").isNotNull()), ["sector"],
+                       {"sector_per_median": "per", "sector_pbr_median": "pbr",
+                        "sector_roe_median": "roe"}, accuracy=acc, broadcast_max_rows=bmax)
+    recent = join_current_dim(trailing_period(valuation, "price_date", 3), dim, "ticker",
                               "inner", ["sector"]).where(F.col("sector").isNotNull())
-    hist = lower_medians(recent, ["sector"], {"sector_per_median_3yr": "per",
-                                              "sector_pbr_median_3yr": "pbr"}, acc, bmax)
+    hist = group_median(recent, ["sector"], {"sector_per_median_3yr": "per",
+                                             "sector_pbr_median_3yr": "pbr"},
+                        accuracy=acc, broadcast_max_rows=bmax)
     flags = recent.groupBy("sector").agg(F.bool_or("is_reconstructed")
                                          .alias("includes_reconstructed"))
     out = latest.join(now, "sector", "left").join(hist, "sector", "left").join(

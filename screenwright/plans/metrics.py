@@ -10,7 +10,7 @@ from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.functions.columns import currency_guard, safe_divide
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import join_current_dim
-from screenwright.operators.reshape import unpivot_non_null
+from screenwright.operators.reshape import unpivot_metrics
 from screenwright.operators.windows import growth_streak, latest_growth, latest_row
 from screenwright.schemas import METRICS
 
@@ -111,4 +111,4 @@ def fct_valuation_daily(price_daily: DataFrame, fin_snapshot: DataFrame, dim: Da
 
 def int_metrics_unpivot(metrics: DataFrame) -> DataFrame:
     """One row per (ticker, snapshot, metric) whose value is not NULL; values as doubles."""
-    return unpivot_non_null(metrics, ["ticker", "snapshot_date"], METRICS, "metric", "value")
+    return unpivot_metrics(metrics, ["ticker", "snapshot_date"], METRICS, "metric", "value")

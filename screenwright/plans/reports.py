@@ -10,7 +10,7 @@ from screenwright.functions.columns import bucketize
 from screenwright.operators.aggregates import lower_medians
 from screenwright.operators.joins import join_current_dim, null_safe_join
 from screenwright.operators.windows import latest_row, share_of_total
-from screenwright.plans.marts import at_latest
+from screenwright.plans.marts import latest_snapshot
 
 
 def value_segment(per):
@@ -24,7 +24,7 @@ def report_stock(metrics: DataFrame, dim: DataFrame, price_history: DataFrame,
     """Per stock at the latest snapshot: metrics, its newest daily price signals, its score under
     ``model``, a PER value segment and a three-valued quality flag (ROE > 15 and debt ratio
     < 60)."""
-    base = join_current_dim(at_latest(metrics, "snapshot_date"), dim, "ticker", "inner",
+    base = join_current_dim(latest_snapshot(metrics, "snapshot_date"), dim, "ticker", "inner",
                             ["name", "sector", "market"])
     signals = latest_row(price_history, ["ticker"], ["price_date"],
                          ["price_date", "drawdown_from_1yr_high", "per_percentile_vs_history",
@@ -45,7 +45,7 @@ def report_sector(metrics: DataFrame, dim: DataFrame, sector_valuation: DataFram
     """Per sector at the latest snapshot (NULL sector included): size, share of the universe,
     lower medians of PER, PBR and ROE, share of dividend payers, the three-year PER median and
     whether the sector is cheaper now than over its own three years."""
-    base = join_current_dim(at_latest(metrics, "snapshot_date"), dim, "ticker", "inner",
+    base = join_current_dim(latest_snapshot(metrics, "snapshot_date"), dim, "ticker", "inner",
                             ["sector"])
     sizes = base.groupBy("sector").agg(
         F.count(F.lit(1)).alias("stock_count"),

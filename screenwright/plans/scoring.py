@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.functions.columns import bucketize
 from screenwright.operators.joins import (
-    band_join, bounded_broadcast, join_current_dim, keyed_product,
+    band_join, bounded_broadcast, dense_spine, join_current_dim, keyed_product,
 )
 from screenwright.operators.windows import rank_desc_by_histogram
 from screenwright.plans.metrics import int_metrics_unpivot
@@ -79,11 +79,11 @@ def mart_leaderboard(metrics: DataFrame, scores: DataFrame, models: DataFrame, d
     from a histogram of them instead of sorting each snapshot's whole universe in one task.
     """
     maxima = models.groupBy("model_version").agg(F.sum("max_points").alias("model_max"))
-    spine = keyed_product(metrics.select("ticker", "snapshot_date").distinct(), maxima)
     totals = scores.groupBy("ticker", "snapshot_date", "model_version").agg(
-        F.sum("points").alias("__total"))
-    lb = spine.join(totals, ["ticker", "snapshot_date", "model_version"], "left")
-    lb = lb.withColumn("total_score", F.coalesce("__total", F.lit(0)).cast("bigint"))
+        F.sum("points").alias("total_score"))
+    lb = dense_spine(metrics.select("ticker", "snapshot_date").distinct(), maxima, totals,
+                     ["ticker", "snapshot_date", "model_version"], {"total_score": F.lit(0)})
+    lb = lb.withColumn("total_score", F.col("total_score").cast("bigint"))
     lb = lb.withColumn("normalized_score",
                        F.round(F.try_divide(F.col("total_score").cast("double"), F.col("model_max")) * 100, 1)
                        + F.lit(0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import (
-    bounded_broadcast, join_current_dim, newest_batch, weekly_grid as _weekly_grid,
+    bounded_broadcast, join_current_dim, latest_batch, weekly_grid as _weekly_grid,
 )
 from screenwright.operators.reshape import date_to_utc_midnight, null_safe_differs, scd2_merge
 from screenwright.operators.windows import latest_row
@@ -125,7 +125,7 @@ def annual_filings(stg_financials: DataFrame, settings: Settings = DEFAULT_SETTI
     """Per ticker, the eight line items of each fiscal period of its newest financials fetch,
     with ``filing_date = period_end + filing_lag_days``. Older periods take the newest fetch's
     (restated) values; repeated cells take the maximum."""
-    newest = newest_batch(stg_financials, "ticker", ["snapshot_date", "ingested_at"])
+    newest = latest_batch(stg_financials, "ticker", ["snapshot_date", "ingested_at"])
     cells = newest.where(F.col("period_end").isNotNull())
     wide = cells.groupBy("ticker", "period_end").agg(*[
         F.max(F.when((F.col("statement") == stmt) & (F.col("line_item") == item), F.col("value")))
@@ -170,7 +170,7 @@ def _ordered_sum(values: Column) -> Column:
 def fct_dividend_history(stg_dividends: DataFrame) -> DataFrame:
     """Per ticker and calendar year of ex-date, from the ticker's newest dividends fetch (a
     failed fetch has no rows, so the previous one counts): total per share and payment count."""
-    newest = newest_batch(stg_dividends, "ticker", ["snapshot_date", "ingested_at"])
+    newest = latest_batch(stg_dividends, "ticker", ["snapshot_date", "ingested_at"])
     return (newest.groupBy("ticker", F.year("ex_date").cast("bigint").alias("fiscal_year"))
             .agg(_ordered_sum(F.collect_list(F.struct(F.col("ex_date"),
                                                      F.col("dividend").alias("amount"))))

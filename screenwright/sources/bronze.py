@@ -62,12 +62,12 @@ def load_all_dates(raw: DataFrame, table: str) -> None:
     """Load every snapshot date of ``raw`` into Bronze in one job, one folder per date.
 
     Dynamic partition overwrite replaces the dates present in ``raw`` and leaves others alone.
-    Rows are range-partitioned by (date, ticker, ingest time), so a date with far more payload
-    bytes than the others (the first fetch carries five years of bars) is written by several
-    tasks rather than one.
+    Rows are rebalanced on the date, so a date with far more payload bytes than the others (the
+    first fetch carries five years of bars) is split by adaptive execution over several tasks,
+    without a sampling pass over the payloads.
     """
     (raw.select(*ENVELOPE_COLUMNS)
-     .repartitionByRange("snapshot_date", "ticker", "ingested_at")
+     .hint("rebalance", "snapshot_date")
      .sortWithinPartitions("snapshot_date", "ticker", "ingested_at")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(table))

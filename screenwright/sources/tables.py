@@ -15,17 +15,18 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
                       cluster_by: Sequence[str] = ()) -> None:
     """Fully rebuild a table at ``path``.
 
-    Rows are range-partitioned on the partition columns and then the clustering columns, so each
-    task writes a contiguous run of partition values (a handful of files per task, not one file
-    per value per task) and a value holding a large share of the rows, such as the first weekly
-    fetch with five years of bars, is split across several tasks by ticker instead of landing in
-    one. Files are sorted by the same columns, which lets Parquet min/max statistics skip row
-    groups on ticker and date filters.
+    A partitioned table is shuffled with a ``rebalance`` on its partition columns: each value's
+    rows meet in one task, so a task writes one file per value instead of one per value per input
+    split, and adaptive execution splits a value holding a large share of the rows (the first
+    weekly fetch carries five years of bars) into several tasks and merges small ones. Unlike a
+    range partitioning it needs no sampling pass, which would run the whole upstream plan, JSON
+    parsing included, a second time. Files are sorted by the partition and clustering columns, so
+    Parquet min/max statistics skip row groups on ticker and date filters.
     """
     out = df
     keys = [*partition_by, *cluster_by]
     if partition_by:
-        out = out.repartitionByRange(*keys)
+        out = out.hint("rebalance", *partition_by)
     if keys:
         out = out.sortWithinPartitions(*keys)
     w = out.write.mode("overwrite")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from screenwright.functions.columns import parse_double, parse_long, utc_date
 from screenwright.operators.aggregates import approx_median, lower_median, lower_medians
 from screenwright.operators.asof import asof_join
-from screenwright.operators.joins import keyed_product, newest_batch
+from screenwright.operators.joins import keyed_product, latest_batch
 from screenwright.operators.windows import growth_streak, latest_row, rank_desc_by_histogram
 from screenwright.plans.insights import trailing_per_percentile_3yr
 from screenwright.plans.scoring import pbr_by_roe_points
@@ -51,7 +51,7 @@ def test_latest_row_and_newest_batch(spark):
         "k string, a int, b int, v string")
     got = {r.k: (r.a, r.v) for r in latest_row(df, ["k"], ["a", "b"]).collect()}
     assert got == {"x": (2, "new"), "y": (0, "z")}
-    batch = newest_batch(df, "k", ["a", "b"]).collect()
+    batch = latest_batch(df, "k", ["a", "b"]).collect()
     assert sorted((r.k, r.v) for r in batch) == [("x", "new"), ("x", "new"), ("y", "z")]
 
 
