@@ -14,6 +14,9 @@ import re
 from functools import lru_cache
 from importlib import resources
 
+# Statements that other statements read but that are no job of their own.
+HELPERS = frozenset({"silver_gate"})
+
 
 @lru_cache(maxsize=None)
 def _sources() -> dict[str, str]:
@@ -30,7 +33,7 @@ def _sources() -> dict[str, str]:
 
 def names() -> list[str]:
     """Names of all tables and queries with a reference statement."""
-    return sorted(_sources())
+    return sorted(n for n in _sources() if n not in HELPERS)
 
 
 def _reads(name: str) -> list[str]:

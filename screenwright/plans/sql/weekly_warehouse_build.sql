@@ -1,0 +1,4 @@
+-- The weekly job's result: the Gold build's rows, or the Silver rows when the Silver gate failed.
+SELECT * FROM gold_build WHERE (SELECT bool_and(all_passed) FROM silver_gate)
+UNION ALL
+SELECT * FROM silver_build WHERE NOT (SELECT bool_and(all_passed) FROM silver_gate)

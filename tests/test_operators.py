@@ -187,3 +187,37 @@ def test_trailing_percentile_matches_brute_force(spark):
     assert got.keys() == want.keys()
     bad = [(k, got[k], want[k]) for k in want if abs(got[k] - want[k]) > 1e-9]
     assert bad == []
+
+
+def test_rank_correlation_per_group_and_constant_columns(spark):
+    from screenwright.operators.windows import rank_correlation
+    rows = [("a", 1, 1), ("a", 2, 2), ("a", 3, 3), ("b", 1, 3), ("b", 2, 2), ("b", 3, 1),
+            ("c", 1, 5), ("c", 2, 5), ("d", 4, 1)]
+    df = spark.createDataFrame(rows, "g string, x int, y int")
+    got = {r.g: r.c for r in rank_correlation(df, ["g"], "x", "y", "c").collect()}
+    assert got == {"a": 1.0, "b": -1.0, "c": None, "d": None}
+    assert rank_correlation(df, ["g"], "x", "y", "c").count() == len(rows)
+
+
+def test_group_median_exact_and_sketch(spark):
+    from screenwright.operators.aggregates import group_median
+    rng = random.Random(5)
+    rows = [(g, rng.choice([None, rng.uniform(0, 10)])) for g in ["p", "q"] for _ in range(500)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    exact = {r.g: r.m for r in group_median(df, ["g"], {"m": "v"}).collect()}
+    approx = {r.g: r.m for r in group_median(df, ["g"], {"m": "v"}, exact=False).collect()}
+    for g in ["p", "q"]:
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        k = math.ceil(len(vals) / 2)
+        assert exact[g] == vals[k - 1]
+        assert approx[g] in vals and abs(vals.index(approx[g]) + 1 - k) <= 0.01 * len(vals) + 1
+
+
+def test_dense_spine_keeps_entities_without_facts(spark):
+    from screenwright.operators.joins import dense_spine
+    entities = spark.createDataFrame([("a",), ("b",)], "t string")
+    variants = spark.createDataFrame([("v1",), ("v2",)], "m string")
+    facts = spark.createDataFrame([("a", "v1", 7)], "t string, m string, total int")
+    got = sorted(tuple(r) for r in dense_spine(entities, variants, facts, ["t", "m"],
+                                               {"total": F.lit(0)}).collect())
+    assert got == [("a", "v1", 7), ("a", "v2", 0), ("b", "v1", 0), ("b", "v2", 0)]

@@ -15,15 +15,14 @@ from screenwright import jobs
 from screenwright.plans.sql import names, reference_sql
 
 FOLDERS = ["sf0.01", "odd"]
+# Jobs that rebuild and write every layer; checked on the folder with NULLs and repeated rows.
+BUILDS = {"silver_build", "gold_build", "weekly_warehouse_build", "quality_gate"}
+CASES = [(name, f) for name in names() for f in FOLDERS if name not in BUILDS or f == "odd"]
 
 
-@pytest.fixture(scope="module", params=FOLDERS)
-def folder(request, data_root):
-    return os.path.join(data_root, request.param)
-
-
-@pytest.mark.parametrize("name", names())
-def test_query_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name,folder_name", CASES)
+def test_query_matches_reference_sql(spark, data_root, name, folder_name):
+    folder = os.path.join(data_root, folder_name)
     con = duckdb_over(folder)
     rel = con.sql(reference_sql(name))
     expected_cols, expected = rel.columns, rel.fetchall()
