@@ -21,7 +21,7 @@ from screenwright.sources.bronze import (
     bronze_table_path, load_all_dates, overwrite_partition, read_bronze,
 )
 from screenwright.sources.landing import read_landing, write_landing
-from screenwright.sources.tables import materialize_table, table_path
+from screenwright.sources.tables import materialize_table, read_if_written, table_path
 
 SOURCE = "yf"
 
@@ -70,12 +70,6 @@ class Storage:
         return f"{self.root}/company_history"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 # Landing and Bronze
 
 def land_raw_snapshot(raw: DataFrame, storage: Storage, endpoint: str, date: dt.date
@@ -131,20 +125,21 @@ def bronze_tables(spark: SparkSession, storage: Storage) -> dict[str, DataFrame]
 
 # Company history
 
-def company_history_versions(spark: SparkSession, storage: Storage) -> list[str]:
-    """Written versions of the company history, oldest first (names sort by run date)."""
-    if not _exists(spark, storage.company_history):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(storage.company_history)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("run_date=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            done.append(st.getPath().toString())
-    return sorted(done)
+def previous_company_history(spark: SparkSession, storage: Storage, run_date: dt.date
+                             ) -> DataFrame | None:
+    """The newest stored company history written by a run before ``run_date``, or None.
+
+    Each run writes its whole history to its own folder ``run_date=D``; reading the parent folder
+    discovers the runs as a partition column, and only committed runs are seen.
+    """
+    versions = read_if_written(spark, storage.company_history)
+    if versions is None:
+        return None
+    prev = (versions.where(F.col("run_date") < F.lit(run_date).cast("date"))
+            .agg(F.max("run_date")).first()[0])
+    if prev is None:
+        return None
+    return versions.where(F.col("run_date") == F.lit(prev)).drop("run_date")
 
 
 def company_history(spark: SparkSession, stg_quote: DataFrame, exchange_mapping: DataFrame,
@@ -157,10 +152,9 @@ def company_history(spark: SparkSession, stg_quote: DataFrame, exchange_mapping:
     stopped run leaves the previous version intact and is simply re-run.
     """
     target = f"{storage.company_history}/run_date={run_date}"
-    earlier = [v for v in company_history_versions(spark, storage)
-               if v.rsplit("run_date=", 1)[1] < str(run_date)]
-    state = (spark.read.parquet(earlier[-1]) if earlier
-             else silver.empty_company_history(spark))
+    state = previous_company_history(spark, storage, run_date)
+    if state is None:
+        state = silver.empty_company_history(spark)
     nxt = silver.advance_company_history(state, stg_quote, exchange_mapping, run_date, settings)
     nxt.repartition("ticker").sortWithinPartitions("ticker", "valid_from").write.mode(
         "overwrite").parquet(target)
@@ -210,9 +204,8 @@ def gold_build(spark: SparkSession, storage: Storage, rules: dict[str, DataFrame
     if not silver_passed:
         rows = []
         for n in GOLD_TABLES:
-            path = storage.table("gold", n)
-            rows.append((n, spark.read.parquet(path).count() if _exists(spark, path) else None,
-                         False))
+            stored = read_if_written(spark, storage.table("gold", n))
+            rows.append((n, stored.count() if stored is not None else None, False))
         return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
     wh = Warehouse(spark, {**silver_tables(spark, storage), **rules}, settings)
     written = {}
@@ -266,8 +259,8 @@ def quality_gate(spark: SparkSession, storage: Storage, rules: dict[str, DataFra
 def _stored_gold_audit(spark: SparkSession, storage: Storage) -> DataFrame:
     """Gold check counts over the Gold tables as they are stored (previous build), with every
     row failing when no Gold table has been written yet."""
-    if not all(_exists(spark, storage.table("gold", n)) for n in
-               ("fct_metrics", "mart_leaderboard", "fct_metric_scores")):
+    if any(read_if_written(spark, storage.table("gold", n)) is None for n in
+           ("fct_metrics", "mart_leaderboard", "fct_metric_scores")):
         rows = [(c, "gold", None, False) for c in
                 ("check_unique", "check_accepted_values", "check_relationship",
                  "check_scores_live_only")]

@@ -48,13 +48,17 @@ def build_session(master: str | None = None, app_name: str = "screenwright",
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this names shared storage that survives the loss of any executor. Only when the
-    setting is absent (a local session) is a fresh folder made and registered for this session.
+    On a cluster this names shared storage that survives the loss of any executor, and it must be
+    set: a folder on one machine's disk would not be seen by the other executors. Only a local
+    session without the setting gets a fresh temporary folder, registered for the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared storage folder; the warehouse "
+                             "writes its tables there")
         root = tempfile.mkdtemp(prefix="screenwright-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -51,13 +51,6 @@ def read_bronze(spark: SparkSession, table: str, date: dt.date | str | None = No
     return df
 
 
-def bronze_exists(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def load_all_dates(raw: DataFrame, table: str) -> None:
     """Load every snapshot date of ``raw`` into Bronze in one job, one folder per date.
 
