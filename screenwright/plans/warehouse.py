@@ -29,6 +29,19 @@ SHARED_TABLES = frozenset({
 RULE_NAMES = ("exchange_mapping", "scoring_rules", "scoring_models", "qualitative_moat")
 
 
+def _sorted_for_lookups(df: DataFrame) -> DataFrame:
+    """Rows sorted within each task by ticker and date before they are written.
+
+    The sort is local (no shuffle). Most tables arrive partitioned by ticker from their last
+    window or join, so each file's row groups then cover narrow ticker ranges and a query for one
+    stock skips the others' row groups through the Parquet min/max statistics.
+    """
+    if "ticker" not in df.columns:
+        return df
+    dates = [c for c in ("snapshot_date", "price_date", "valid_from") if c in df.columns]
+    return df.sortWithinPartitions("ticker", *dates[:1])
+
+
 class Warehouse:
     """Every table of the weekly build, built on demand from ``inputs``.
 
@@ -80,7 +93,7 @@ class Warehouse:
         df = build()
         if self.store and name in SHARED_TABLES:
             path = f"{self.store.rstrip('/')}/{name}"
-            df.write.mode("overwrite").parquet(path)
+            _sorted_for_lookups(df).write.mode("overwrite").parquet(path)
             df = self.spark.read.parquet(path)
         return df
 
