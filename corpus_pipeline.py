@@ -21,8 +21,11 @@ from screenwright.llm.toxicity import score_toxicity, train
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``; NULL counts as a value."""
-    ids = ids.select(F.col("doc_id").alias("kept_id"))
+    """The documents whose ``doc_id`` is in ``ids``; NULL counts as a value.
+
+    The ids grow with the documents, so they are merged with them at every size, never broadcast.
+    """
+    ids = ids.select(F.col("doc_id").alias("kept_id")).hint("merge")
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
 
 

@@ -148,7 +148,8 @@ def pack(items: DataFrame, capacity: int = 1024, length_col: str = "length", fan
                                  .agg(F.sum("length").alias("length"))), "pack-open")
     if moved is None:
         return placed
-    moved = moved.withColumnRenamed("sequence_id", "moved_id")
+    # about one row for each task that packed, so Spark sees a small file and broadcasts it
+    moved = written(moved.withColumnRenamed("sequence_id", "moved_id"), "pack-moved")
     return (placed.join(moved, placed.sequence_id == moved.moved_id, "left")
             .withColumn("sequence_id", F.coalesce("into", "sequence_id"))
             .withColumn("offset", F.col("offset") + F.coalesce("shift", F.lit(0)))
