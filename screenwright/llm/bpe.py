@@ -6,6 +6,7 @@ tokens themselves; any other is merged from its bytes, the best-ranked pair firs
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -24,10 +25,24 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS_AT_ONCE = 32
 _PLACE_BITS = 32
 _PLACE = (1 << _PLACE_BITS) - 1
-_CACHED = 400_000   # pre-tokens a worker remembers
+_CACHED = 250_000   # pre-tokens in each of the two generations a worker remembers
 _TEXTS_AT_ONCE = 256
 
 
+# The standard library's patterns are faster but know letters and digits only together, as word
+# characters. They cut a text the same way unless it has an underscore, a number that is no
+# decimal digit, or one of four control characters that they count as white space.
+_PLAIN = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?[^\s\w]+|\s+(?!\S)|\s+""").findall
+_FULL = regex.compile(SPLIT_PATTERN).findall
+# From U+0900 on, where most such numbers are, texts always take the full pattern.
+_UNPLAIN = re.compile("[_\x1c-\x1f²³¹¼½¾\u0900-\U0010ffff]").search
+
+
+def split(text: str) -> list[str]:
+    """The pre-tokens of a text, by :data:`SPLIT_PATTERN`."""
+    return _FULL(text) if _UNPLAIN(text) else _PLAIN(text)
+
+
 class PerfectHash:
     """Gives each of ``n`` keys a slot of its own from 0 to ``n - 1``.
 
@@ -84,8 +99,8 @@ class BytePairCodec:
         # ranks of two-byte tokens by first and second byte, as heap entries for place 0
         self.byte_pairs = [[(ranks[pair] << _PLACE_BITS) if (pair := bytes((a, b))) in ranks else -1
                             for b in range(256)] for a in range(256)]
-        self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def merge(self, word: bytes) -> tuple[int, ...]:
         """Ids of a pre-token that is no token itself.
@@ -135,12 +150,15 @@ class BytePairCodec:
                                  else self.merge(word))
 
     def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        cut = [self.split(text) for text in texts]
-        if new := list(set().union(*cut).difference(self.known)):
-            if len(self.known) + len(new) > _CACHED:
-                self.known.clear()
-                new = list(set().union(*cut))
-            self.learn(new)
+        cut = [split(text) for text in texts]
+        used = set().union(*cut)
+        new = used.difference(self.known)
+        if len(self.known) + len(new) > _CACHED:
+            # words not used since the last change of generation are forgotten
+            self.older, self.known, new = self.known, {}, used
+        seen = new.intersection(self.older)
+        self.known.update(zip(seen, map(self.older.__getitem__, seen)))
+        self.learn(list(new - seen))
         ids = self.known.__getitem__
         for pieces in cut:
             yield list(chain.from_iterable(map(ids, pieces)))
