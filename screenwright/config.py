@@ -29,8 +29,6 @@ class Settings:
     compare_b: str = "v2"
     # Relative rank accuracy of the sketch that brackets medians before the exact pass.
     median_sketch_accuracy: int = 10000
-    # Largest row count a table may have to be broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
 
     @property
     def launch_year(self) -> int:

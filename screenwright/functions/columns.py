@@ -45,13 +45,6 @@ def safe_divide(num: Column, den: Column) -> Column:
     return F.try_divide(num, den)
 
 
-def safe_ratios(df: DataFrame, ratios: Mapping[str, tuple[Column | str, Column | str]]) -> DataFrame:
-    """Add ratio columns that are NULL when their denominator is NULL or zero."""
-    def col(x):
-        return F.col(x) if isinstance(x, str) else x
-    return df.withColumns({name: safe_divide(col(n), col(d)) for name, (n, d) in ratios.items()})
-
-
 def currency_guard(df: DataFrame, ccy_a: str, ccy_b: str,
                    fallbacks: Mapping[str, Column | None]) -> DataFrame:
     """Where both currencies are known and differ, replace each listed column by its fallback
@@ -64,11 +57,6 @@ def currency_guard(df: DataFrame, ccy_a: str, ccy_b: str,
     })
 
 
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round half away from zero to ``digits`` decimal places, with no negative zero."""
-    return F.round(c, digits) + F.lit(0.0)
-
-
 def bucketize(value: Column, cases: Iterable[tuple[Column, str]], default: str | None) -> Column:
     """Label a measure by the first matching predicate; ``default`` when none matches."""
     out = None

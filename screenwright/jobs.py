@@ -10,7 +10,6 @@ the JSON shredding.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from screenwright.plans.pipeline import (
 from screenwright.plans.universe import select_universe as _select_universe
 from screenwright.plans.warehouse import RULE_NAMES, Warehouse
 from screenwright.schemas import ENDPOINTS
-from screenwright.session import local_path, new_run_folder
+from screenwright.session import new_run_folder
 from screenwright.sources.landing import pack_price_payloads
 from screenwright.sources.rules import rule_table_counts
 
@@ -41,21 +40,17 @@ FIRST_RUN = dt.date(2026, 7, 15)
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def _input_state(root: str) -> tuple:
-    """Size and modification time of each input table under a local ``root`` (empty for remote
-    storage, whose weekly folders are written once and never changed in place)."""
-    base = local_path(root)
-    if base is None or not os.path.isdir(base):
-        return ()
-    state = []
-    for name in sorted(os.listdir(base)):
-        if name.endswith(".parquet"):
-            full = os.path.join(base, name)
-            for dirpath, _, files in os.walk(full) if os.path.isdir(full) else [(base, [], [name])]:
-                for f in files:
-                    st = os.stat(os.path.join(dirpath, f))
-                    state.append((dirpath, f, st.st_size, st.st_mtime_ns))
-    return tuple(state)
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Number, size and newest modification time of the files of each input table, as Spark's file
+    sources report them, so it works for any storage. No column is read."""
+    states = None
+    for name in [*(f"raw_{e}" for e in ENDPOINTS), *RULE_NAMES]:
+        files = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        state = files.agg(F.lit(name).alias("name"), F.count("*").alias("files"), F.sum("file_size").alias("size"),
+                          F.max("file_modification_time").alias("newest"))
+        states = state if states is None else states.unionByName(state)
+    return tuple(sorted(tuple(row) for row in states.collect()))
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -64,10 +59,10 @@ def warehouse(spark: SparkSession, root: str) -> Warehouse:
     Its shared tables (staging, Silver, metrics, scores, marts) are written once, on first use,
     to a folder under the session's shared storage, and every later job of the session over the
     same unchanged inputs reads them back instead of shredding the raw JSON again, the way
-    analysts query a warehouse built by the weekly job. A change to the input files of a local
-    folder starts a new build.
+    analysts query a warehouse built by the weekly job. A change to the input files starts a
+    new build.
     """
-    key = (spark.sparkContext.applicationId, id(spark), root, _input_state(root))
+    key = (spark.sparkContext.applicationId, id(spark), root, _input_state(spark, root))
     wh = _BUILT.get(key)
     if wh is None:
         for old in [k for k in _BUILT if k[:3] == key[:3]]:
@@ -202,7 +197,7 @@ def sector_per_by_year(spark, root):
 def point_in_time_metrics(spark, root):
     wh = warehouse(spark, root)
     return I.point_in_time_metrics(wh.fct_financials_snapshot, wh.fct_price_daily,
-                                   wh.fct_dividend_history, wh.stg_quote, wh.annual_filings, S)
+                                   wh.stg_dividends, wh.stg_quote, wh.stg_financials, S)
 
 
 def model_disagreement_driver(spark, root):
@@ -324,6 +319,7 @@ def weekly_warehouse_build(spark, root, date: dt.date | None = None):
     date = date or _last_run_date(wh)
     storage = _storage(spark)
     backfill_bronze(_raw(wh), storage, except_date=date)
+    _replay_history(wh, storage, date)
     return _weekly_build(spark, _raw(wh), _rules(wh), storage, date, S)
 
 
@@ -334,6 +330,15 @@ def quality_gate(spark, root):
     return _quality_gate(spark, storage, _rules(wh), S)
 
 
+def _replay_history(wh: Warehouse, storage: Storage, date: dt.date) -> None:
+    """Store the company history as the runs before ``date`` left it."""
+    prior = wh.stg_quote.where(F.col("snapshot_date") < F.lit(date))
+    prev = prior.agg(F.max("snapshot_date")).first()[0]
+    if prev is not None:
+        silver.dim_company(prior, wh.rule("exchange_mapping"), S).write.parquet(
+            f"{storage.company_history}/run_date={prev}")
+
+
 def company_history(spark, root, date: dt.date | None = None):
     """Advance the stored company history by the run of ``date`` (default: the newest snapshot
     date). The stored state before it is the replay of every earlier snapshot date."""
@@ -342,11 +347,7 @@ def company_history(spark, root, date: dt.date | None = None):
     if date is None:
         date = quotes.agg(F.max("snapshot_date")).first()[0]
     storage = _storage(spark)
-    prior = quotes.where(F.col("snapshot_date") < F.lit(date))
-    prev = prior.agg(F.max("snapshot_date")).first()[0]
-    if prev is not None:
-        state = silver.dim_company(prior, wh.rule("exchange_mapping"), S)
-        state.write.parquet(f"{storage.company_history}/run_date={prev}")
+    _replay_history(wh, storage, date)
     return _company_history(spark, quotes, wh.rule("exchange_mapping"), storage, date, S)
 
 

@@ -7,47 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenwright.operators.joins import bounded_broadcast, null_safe_join
-
-
-def group_summary(df: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """Grouped (or, with no keys, global) aggregates; partial aggregation runs before the shuffle."""
-    return df.groupBy(*keys).agg(*[c.alias(n) for n, c in measures.items()])
-
-
-def distinct_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols).distinct()
-
-
-def distinct_count(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
-    """Exact count of distinct non-NULL values per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(out))
-
-
-def conditional_rate(df: DataFrame, keys: Sequence[str], predicate: Column, count_as: str,
-                     rate_as: str, digits: int | None = None) -> DataFrame:
-    """Rows, rows meeting ``predicate`` and their share per group."""
-    out = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"),
-                                F.count_if(predicate).alias(count_as))
-    rate = F.try_divide(F.col(count_as), F.col("__rows"))
-    if digits is not None:
-        rate = F.round(rate, digits)
-    return out.withColumn(rate_as, rate).drop("__rows")
-
-
-def provenance_rollup(df: DataFrame, keys: Sequence[str], flag: str, out: str) -> DataFrame:
-    """Whether any row of the group carries the flag."""
-    return df.groupBy(*keys).agg(F.bool_or(F.col(flag)).alias(out))
-
-
-def pivot_wide(df: DataFrame, keys: Sequence[str], outputs: Mapping[str, tuple[Column, Column]]
-               ) -> DataFrame:
-    """Long to wide: each output is the maximum of ``value`` over rows meeting ``predicate``."""
-    return df.groupBy(*keys).agg(*[F.max(F.when(p, v)).alias(n) for n, (p, v) in outputs.items()])
+from screenwright.operators.joins import null_safe_join
 
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
-                 accuracy: int = 10000, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+                 accuracy: int = 10000) -> DataFrame:
     """Exact lower median per group: the non-NULL value at position ceil(n/2) in ascending order.
 
     Sorting a whole group in one task fails when one group holds a large share of all rows, and a
@@ -60,7 +24,7 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
     3. only the values inside the bracket, about ``4/accuracy`` of each group, are shuffled and
        ranked to pick the exact element.
 
-    The per-group statistics are broadcast under a row bound. Groups without a non-NULL value are
+    Groups without a non-NULL value are
     absent; NULL group keys form a group of their own.
     """
     keys = list(keys)
@@ -72,7 +36,6 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
                                       accuracy).alias("__b"))
              .select(*keys, "__n", F.ceil(F.col("__n") / 2).alias("__k"),
                      F.col("__b")[0].alias("__lo"), F.col("__b")[1].alias("__hi")))
-    stats = bounded_broadcast(stats, broadcast_max_rows)
     counted = (null_safe_join(v, stats, keys)
                .groupBy(*keys)
                .agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
@@ -81,10 +44,9 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
         *keys, "__k", "__lo", "__hi",
         ((F.col("__below") < F.col("__k")) & (F.col("__upto") >= F.col("__k"))).alias("__ok"),
         "__below")
-    bounds = bounded_broadcast(bounds.select(
+    bounds = bounds.select(
         *keys, "__lo", "__hi", "__ok",
-        F.when(F.col("__ok"), F.col("__k") - F.col("__below")).otherwise(F.col("__k"))
-        .alias("__pos")), broadcast_max_rows)
+        F.when(F.col("__ok"), F.col("__k") - F.col("__below")).otherwise(F.col("__k")).alias("__pos"))
     cand = null_safe_join(v, bounds, keys).where(
         ~F.col("__ok") | ((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))))
     w = Window.partitionBy(*keys).orderBy("__v")
@@ -94,7 +56,7 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
 
 
 def lower_medians(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str],
-                  accuracy: int = 10000, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+                  accuracy: int = 10000) -> DataFrame:
     """Lower medians of several columns per group, one row per group present in ``df``.
 
     The columns are stacked into (group, column, value) rows first, so all medians share the
@@ -104,7 +66,7 @@ def lower_medians(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str]
     stacked = df.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(out).alias("__m"), F.col(col).cast("double").alias("__x"))
         for out, col in columns.items()])).alias("__p")).select(*keys, "__p.__m", "__p.__x")
-    med = lower_median(stacked, keys + ["__m"], "__x", "__med", accuracy, broadcast_max_rows)
+    med = lower_median(stacked, keys + ["__m"], "__x", "__med", accuracy)
     wide = med.groupBy(*keys).agg(*[F.max(F.when(F.col("__m") == out, F.col("__med"))).alias(out)
                                     for out in columns])
     return null_safe_join(df.select(*keys).distinct(), wide, keys, "left")
@@ -120,7 +82,7 @@ def approx_median(df: DataFrame, keys: Sequence[str], value: str, out: str,
 
 
 def group_median(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str], exact: bool = True,
-                 accuracy: int = 10000, broadcast_max_rows: int = 2_000_000) -> DataFrame:
+                 accuracy: int = 10000) -> DataFrame:
     """Medians of several columns per group, NULLs ignored, always an observed value.
 
     ``exact`` gives the lower median (position ceil(n/2) ascending) through
@@ -128,7 +90,7 @@ def group_median(df: DataFrame, keys: Sequence[str], columns: Mapping[str, str],
     ranks of it. One row per group present in ``df``.
     """
     if exact:
-        return lower_medians(df, keys, columns, accuracy, broadcast_max_rows)
+        return lower_medians(df, keys, columns, accuracy)
     keys = list(keys)
     return df.groupBy(*keys).agg(*[
         F.percentile_approx(F.col(col).cast("double"), 0.5, accuracy).alias(out)

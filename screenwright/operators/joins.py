@@ -9,19 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The frame is persisted before counting, so the count and the join read the same rows without
-    computing them twice. Beyond the bound the frame is returned as it is and the planner falls
-    back to a shuffled join (split by adaptive execution when a key is skewed).
-    """
-    df = df.persist()
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
                    ) -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
@@ -51,20 +38,12 @@ def join_current_dim(fact: DataFrame, dim: DataFrame, key: str | Sequence[str],
     return fact.join(d, keys, how)
 
 
-def enrich_left(base: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """A chain of left equi-joins; a miss leaves NULLs."""
-    out = base
-    for df, keys in lookups:
-        out = out.join(df, list(keys), "left")
-    return out
-
-
 def band_join(values: DataFrame, bands: DataFrame, on: str, value: str, lo: str, hi: str
               ) -> DataFrame:
     """Join each value to every band of the same ``on`` key with ``lo <= value < hi``.
 
-    ``bands`` is a rule table; pass it through :func:`bounded_broadcast` so the equality part runs
-    as a broadcast hash join with the range as a residual predicate, without a shuffle.
+    ``bands`` is a rule table, small enough for Spark to broadcast: the equality part is then a
+    hash join with the range as a residual predicate, without a shuffle.
     """
     cond = ((values[on] == bands[on]) & (bands[lo] <= values[value]) & (values[value] < bands[hi]))
     return values.join(bands, cond, "inner").drop(bands[on])
@@ -97,25 +76,15 @@ def weekly_grid(entities: DataFrame, start: dt.date, end: dt.date, weekday: int
     return entities.withColumn(date_col, F.explode(days))
 
 
-def keyed_product(df: DataFrame, small: DataFrame, max_rows: int = 10_000, tag: str = "__k"
-                  ) -> DataFrame:
+def keyed_product(df: DataFrame, small: DataFrame, tag: str = "__k") -> DataFrame:
     """Pair every row of ``df`` with every row of a small rule table (a model list, say).
 
-    The rule table is read once and folded into the plan as a literal array that each row
-    explodes, so the work stays narrow and linear in ``df``: no join, no shuffle. Rule tables
-    beyond ``max_rows`` rows are refused rather than silently inflating every row.
+    The rule table is gathered into one array by a scalar subquery, which each row explodes: no
+    join, no shuffle of ``df`` and no step on the driver.
     """
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"rule table has more than {max_rows} rows")
-    if not rows:
-        return df.select(*df.columns, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                         for f in small.schema.fields]).where(F.lit(False))
-    fields = small.schema.fields
-    arr = F.array(*[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in fields])
-                    for r in rows])
-    return (df.select(*df.columns, F.explode(arr).alias(tag))
-            .select(*df.columns, *[F.col(f"{tag}.{f.name}").alias(f.name) for f in fields]))
+    rows = small.agg(F.collect_list(F.struct(*small.columns)).alias("rows")).scalar()
+    return df.select(*df.columns, F.explode(rows).alias(tag)).select(
+        *df.columns, *[F.col(f"{tag}.{c}").alias(c) for c in small.columns])
 
 
 def dense_spine(entities: DataFrame, variants: DataFrame, facts: DataFrame, keys: Sequence[str],
@@ -126,7 +95,3 @@ def dense_spine(entities: DataFrame, variants: DataFrame, facts: DataFrame, keys
     spine = keyed_product(entities, variants)
     out = spine.join(facts, list(keys), "left")
     return out.withColumns({name: F.coalesce(F.col(name), value) for name, value in fill.items()})
-
-
-def lit_date(d: dt.date) -> Column:
-    return F.lit(d).cast("date")

@@ -9,15 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def union_tagged(branches: Mapping[str, DataFrame], tag_col: str) -> DataFrame:
-    """UNION ALL of branches, each labelled by a literal in ``tag_col``."""
-    out = None
-    for label, df in branches.items():
-        d = df.withColumn(tag_col, F.lit(label))
-        out = d if out is None else out.unionByName(d)
-    return out
-
-
 def unpivot_metrics(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str,
                      value_col: str, value_type: str = "double") -> DataFrame:
     """Wide to long: one row per id and column whose value is not NULL."""

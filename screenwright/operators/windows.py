@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from screenwright.operators.joins import bounded_broadcast, null_safe_join
+from screenwright.operators.joins import null_safe_join
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -27,20 +27,14 @@ def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *keys, *[F.col(f"__best.{c}").alias(c) for c in cols])
 
 
-def rank_within(df: DataFrame, keys: Sequence[str], measure: str, out: str = "rank") -> DataFrame:
-    """Descending rank per group; ties share a rank and the next rank leaves a gap."""
-    w = Window.partitionBy(*keys).orderBy(F.col(measure).desc())
-    return df.withColumn(out, F.rank().over(w).cast("bigint"))
-
-
-def rank_desc_by_histogram(df: DataFrame, keys: Sequence[str], measure: str, out: str = "rank",
-                           broadcast_max_rows: int = 2_000_000) -> DataFrame:
-    """The same rank as :func:`rank_within`, for a measure with few distinct values.
+def rank_desc_by_histogram(df: DataFrame, keys: Sequence[str], measure: str, out: str = "rank") -> DataFrame:
+    """Descending rank per group, ties sharing a rank and leaving a gap after it, for a measure with
+    few distinct values.
 
     Rank is 1 + the number of rows of the group with a greater value. Counting rows per
     (group, value) is a partial aggregation, and the cumulative counts are computed over that
-    small histogram, so no task ever holds a whole group. The rank table is joined back by
-    broadcast under a row bound.
+    small histogram, so no task ever holds a whole group. The rank table is joined
+    back.
     """
     keys = list(keys)
     hist = df.groupBy(*keys, measure).agg(F.count(F.lit(1)).alias("__c"))
@@ -48,7 +42,6 @@ def rank_desc_by_histogram(df: DataFrame, keys: Sequence[str], measure: str, out
          .rowsBetween(Window.unboundedPreceding, -1))
     ranks = hist.select(*keys, measure,
                         (F.coalesce(F.sum("__c").over(w), F.lit(0)) + 1).cast("bigint").alias(out))
-    ranks = bounded_broadcast(ranks, broadcast_max_rows)
     return null_safe_join(df, ranks, keys + [measure], "left")
 
 
@@ -61,29 +54,11 @@ def history_percentile(df: DataFrame, key: str | Sequence[str], order_col: str,
     return df.withColumn(out, F.round(F.percent_rank().over(w), digits))
 
 
-def period_change(df: DataFrame, keys: Sequence[str], order: str, col: str, prev_as: str,
-                  delta_as: str | None = None, digits: int | None = None) -> DataFrame:
-    """Previous value in ``order`` per key, and optionally the difference from it."""
-    w = Window.partitionBy(*keys).orderBy(order)
-    out = df.withColumn(prev_as, F.lag(col).over(w))
-    if delta_as:
-        delta = F.col(col) - F.col(prev_as)
-        out = out.withColumn(delta_as, F.round(delta, digits) if digits is not None else delta)
-    return out
-
-
 def direction(cur: Column, prev: Column, up: str, down: str, same: str) -> Column:
     """A label for the sign of ``cur - prev``; ``same`` when equal or unknown."""
     return F.when(cur > prev, F.lit(up)).when(cur < prev, F.lit(down)).otherwise(F.lit(same))
 
 
-def rolling_stats(df: DataFrame, keys: Sequence[str], order: str, n: int,
-                  aggs: Mapping[str, Column]) -> DataFrame:
-    """Aggregates over the current row and up to ``n - 1`` rows before it, per key."""
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(n - 1), Window.currentRow)
-    return df.withColumns({name: agg.over(w) for name, agg in aggs.items()})
-
-
 def running_stats(df: DataFrame, keys: Sequence[str], order: str, aggs: Mapping[str, Column]
                   ) -> DataFrame:
     """Aggregates over all rows of the key up to and including the current one."""
@@ -92,12 +67,6 @@ def running_stats(df: DataFrame, keys: Sequence[str], order: str, aggs: Mapping[
     return df.withColumns({name: agg.over(w) for name, agg in aggs.items()})
 
 
-def vs_group_mean(df: DataFrame, keys: Sequence[str], col: str, out: str) -> DataFrame:
-    """Attach the group mean of ``col`` to each row, via a grouped aggregate joined back."""
-    means = df.groupBy(*keys).agg(F.avg(col).alias(out))
-    return null_safe_join(df, means, keys, "left")
-
-
 def share_of_total(df: DataFrame, count_col: str, out: str, digits: int = 1) -> DataFrame:
     """Each aggregated row's count as a percentage of all rows' counts (one small frame)."""
     total = F.sum(count_col).over(Window.partitionBy())
@@ -115,12 +84,12 @@ def rank_correlation(df: DataFrame, keys: Sequence[str], a: str, b: str, out: st
     """Attach to every row the Pearson correlation of columns ``a`` and ``b`` over its group
     (ranks as they are, ties not averaged), rounded; NULL when either column is constant.
 
-    The correlation is a grouped aggregate, one small row per group, joined back by broadcast.
+    The correlation is a grouped aggregate, one small row per group, joined back.
     """
     keys = list(keys)
     corr = df.groupBy(*keys).agg(
         F.round(pearson(F.col(a).cast("double"), F.col(b).cast("double")), digits).alias(out))
-    return df.join(F.broadcast(corr), keys, "left")
+    return df.join(corr, keys, "left")
 
 
 def growth_streak(df: DataFrame, key: str, order: str, col: str, out: str) -> DataFrame:

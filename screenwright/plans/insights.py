@@ -17,6 +17,7 @@ from screenwright.operators.joins import join_current_dim
 from screenwright.operators.topk import top_k
 from screenwright.plans.analysis import on_date
 from screenwright.plans.metrics import METRIC_COLUMNS, same_day_quote
+from screenwright.plans.silver import annual_filings, fct_dividend_history
 
 
 def filing_eps_growth(filings: DataFrame) -> DataFrame:
@@ -29,6 +30,23 @@ def filing_eps_growth(filings: DataFrame) -> DataFrame:
                       (F.try_divide(F.col("eps") - prev, F.abs(prev)) * 100).alias("eps_growth"))
 
 
+def as_fetched(staged: DataFrame) -> DataFrame:
+    """Staged rows with every fetch date of a stock as an entity of its own.
+
+    ``ticker`` becomes the pair of ticker and fetch date (``known_from``), so any per-ticker table
+    built from the result shows what each fetch reported, before later ones restated it.
+    """
+    return staged.withColumn("ticker", F.struct("ticker", F.col("snapshot_date").alias("known_from")))
+
+
+def _as_known(snapshots: DataFrame, versions: DataFrame, out: str) -> DataFrame:
+    """``snapshots`` with the newest version of their ticker fetched by then, as ``out``."""
+    fetched = versions.select("ticker.ticker", "ticker.known_from").distinct().withColumn(
+        "__version", F.struct("ticker", "known_from"))
+    return asof_join(snapshots, fetched, ["ticker"], "snapshot_date", "known_from", ["__version"],
+                     how="left").withColumnRenamed("__version", out)
+
+
 def dividend_year_profile(div_history: DataFrame) -> DataFrame:
     """Per ticker and dividend year, that year's total and the streak of strict yearly rises
     ending at it (a NULL comparison counts as a rise; the first year starts at 0)."""
@@ -47,10 +65,13 @@ def dividend_year_profile(div_history: DataFrame) -> DataFrame:
 
 
 def point_in_time_metrics(fin_snapshot: DataFrame, price_daily: DataFrame,
-                          div_history: DataFrame, stg_quote: DataFrame, filings: DataFrame,
-                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+                          stg_dividends: DataFrame, stg_quote: DataFrame,
+                          stg_financials: DataFrame, settings: Settings = DEFAULT_SETTINGS
+                          ) -> DataFrame:
     """The weekly metrics with EPS growth and dividends as knowable on each snapshot date.
 
+    Both come from the newest fetch on or before the snapshot, so later restatements don't count.
+
     EPS growth compares the filing the snapshot carries with the filing of the period before it,
     instead of one newest growth per ticker. Dividend yield and years use the newest year
     completed before the snapshot's own year, instead of the year before launch. Everything else
@@ -61,10 +82,14 @@ def point_in_time_metrics(fin_snapshot: DataFrame, price_daily: DataFrame,
         "total_liabilities", "free_cash_flow", "income_period_end")
     priced = asof_join(live, price_daily.select("ticker", "price_date", "close"), ["ticker"],
                        "snapshot_date", "price_date", ["close"], how="left")
-    growth = filing_eps_growth(filings).withColumnRenamed("period_end", "income_period_end")
-    priced = priced.join(growth, ["ticker", "income_period_end"], "left")
+    filings = annual_filings(as_fetched(stg_financials), settings)
+    growth = filing_eps_growth(filings).withColumnsRenamed(
+        {"ticker": "__filings", "period_end": "income_period_end"})
+    priced = _as_known(priced, filings, "__filings").join(growth, ["__filings", "income_period_end"], "left")
     priced = priced.withColumn("__last_year", (F.year("snapshot_date") - 1).cast("bigint"))
-    divs = asof_join(priced, dividend_year_profile(div_history), ["ticker"], "__last_year",
+    paid = fct_dividend_history(as_fetched(stg_dividends))
+    divs = asof_join(_as_known(priced, paid, "__paid"),
+                     dividend_year_profile(paid).withColumnRenamed("ticker", "__paid"), ["__paid"], "__last_year",
                      "fiscal_year", ["dividend_per_share", "div_growth_years"], how="left")
     m = divs.join(same_day_quote(stg_quote).drop("ingested_at"), ["ticker", "snapshot_date"],
                   "left")
@@ -91,10 +116,11 @@ def model_disagreement_driver(comparison: DataFrame, scores: DataFrame, models:
                               date=None, k: int = 20, settings: Settings = DEFAULT_SETTINGS
                               ) -> DataFrame:
     """For the ``k`` stocks whose ranks differ most between the two compared models on a
-    snapshot, the metric whose share of each model's maximum differs most.
+    snapshot, the metric that explains most of it.
 
     A metric's contribution is its points as a percentage of the model's maximum, so models with
-    different maxima compare on the 0-100 scale of the normalised score.
+    different maxima compare on the 0-100 scale of the normalised score. Only metrics that favour
+    the model ranking the stock higher explain the gap; without any the metric is NULL.
     """
     a, b = settings.compare_a, settings.compare_b
     day = on_date(comparison, date).where(F.col("rank_delta").isNotNull())
@@ -102,7 +128,7 @@ def model_disagreement_driver(comparison: DataFrame, scores: DataFrame, models:
     maxima = models.groupBy("model_version").agg(F.sum("max_points").alias("__max"))
     pts = (scores.where(F.col("model_version").isin(a, b))
            .join(worst.select("ticker", "snapshot_date"), ["ticker", "snapshot_date"], "left_semi")
-           .join(F.broadcast(maxima), "model_version")
+           .join(maxima, "model_version")
            .withColumn("__share", F.try_divide(F.col("points").cast("double"), F.col("__max"))
                        * 100))
     per_metric = pts.groupBy("ticker", "snapshot_date", "metric").agg(
@@ -113,7 +139,12 @@ def model_disagreement_driver(comparison: DataFrame, scores: DataFrame, models:
         (F.coalesce(F.sum(F.when(F.col("model_version") == a, F.col("__share"))), F.lit(0.0))
          - F.coalesce(F.sum(F.when(F.col("model_version") == b, F.col("__share"))), F.lit(0.0)))
         .alias("contribution_gap"))
-    driver = per_metric.groupBy("ticker", "snapshot_date").agg(F.max_by(
+    # rank_delta is the first model's rank less the second's, so it is positive where the second
+    # model likes the stock better and contribution_gap must be negative
+    explaining = per_metric.join(worst.select("ticker", "snapshot_date", "rank_delta"),
+                                 ["ticker", "snapshot_date"]).where(
+        F.col("contribution_gap") * F.col("rank_delta") < 0)
+    driver = explaining.groupBy("ticker", "snapshot_date").agg(F.max_by(
         F.struct("metric", "v1_points", "v2_points", "contribution_gap"),
         F.struct(F.abs("contribution_gap"), F.col("metric"))).alias("__d"))
     return worst.join(driver, ["ticker", "snapshot_date"], "left").select(
@@ -143,11 +174,13 @@ def grade_runs(leaderboard: DataFrame, good: tuple[str, ...] = ("A", "B")) -> Da
 
 
 def four_week_movers(leaderboard: DataFrame, metrics: DataFrame, fin_snapshot: DataFrame,
-                     model: str = "v2", date=None, weeks: int = 4, k: int = 20) -> DataFrame:
+                     model: str = "v2", date=None, weeks: int = 4, k: int = 20, slack_days: int = 6,
+                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The ``k`` stocks whose score under ``model`` moved most between a snapshot and the same
-    stock's snapshot ``weeks`` weeks (28 days) earlier or the newest one before that, labelled
+    stock's snapshot ``weeks`` weeks earlier, or up to ``slack_days`` days before that, labelled
     ``fundamentals`` when the filing behind the metrics changed in between, else ``price``."""
-    lb = leaderboard.where(F.col("model_version") == model).select(
+    lb = leaderboard.where((F.col("model_version") == model)
+                           & (F.col("snapshot_date") <= F.lit(settings.today))).select(
         "ticker", "snapshot_date", "name", "normalized_score")
     facts = (metrics.select("ticker", "snapshot_date", "close")
              .join(fin_snapshot.select("ticker", "snapshot_date", "fundamentals_asof_date"),
@@ -160,7 +193,8 @@ def four_week_movers(leaderboard: DataFrame, metrics: DataFrame, fin_snapshot: D
         F.col("fundamentals_asof_date").alias("prev_asof"))
     paired = asof_join(cur, past, ["ticker"], "__back", "prev_snapshot_date",
                        ["prev_score", "prev_close", "prev_asof"], how="inner",
-                       match_time_as="prev_snapshot_date")
+                       match_time_as="prev_snapshot_date").where(
+        F.col("prev_snapshot_date") >= F.date_sub("__back", slack_days))
     moved = paired.select(
         "ticker", "name", "snapshot_date", "prev_snapshot_date", "normalized_score", "prev_score",
         (F.round(F.col("normalized_score") - F.col("prev_score"), 1) + F.lit(0.0))

@@ -17,15 +17,17 @@ from screenwright.schemas import METRICS
 
 
 def latest_snapshot(df: DataFrame, date_col: str) -> DataFrame:
-    """Rows at the table-wide greatest ``date_col``: a semi join to a one-row aggregate."""
-    latest = df.agg(F.max(date_col).alias(date_col))
-    return df.join(F.broadcast(latest), date_col, "left_semi")
+    """Rows at the table-wide greatest ``date_col``.
+
+    The date is a scalar subquery, so it reaches the scan as a filter: a table partitioned by the
+    column is read for that date alone.
+    """
+    return df.where(F.col(date_col) == df.select(F.max(date_col)).scalar())
 
 
 def trailing_period(df: DataFrame, date_col: str, years: int) -> DataFrame:
     """Rows on or after the table-wide greatest ``date_col`` minus ``years`` years."""
-    bound = df.agg(F.add_months(F.max(date_col), -12 * years).alias("__from"))
-    return df.join(F.broadcast(bound), F.col(date_col) >= F.col("__from"), "left_semi")
+    return df.where(F.col(date_col) >= df.select(F.add_months(F.max(date_col), -12 * years)).scalar())
 
 
 def mart_model_comparison(leaderboard: DataFrame, settings: Settings = DEFAULT_SETTINGS
@@ -83,17 +85,17 @@ def mart_sector_valuation(metrics: DataFrame, valuation: DataFrame, dim: DataFra
     """Latest PER, PBR and ROE of each stock against its sector's lower medians at the latest
     snapshot and over the last three years of daily valuations (negatives included). A NULL
     sector forms a group of its own but gets NULL medians."""
-    acc, bmax = settings.median_sketch_accuracy, settings.broadcast_max_rows
+    acc = settings.median_sketch_accuracy
     latest = join_current_dim(latest_snapshot(metrics, "snapshot_date"), dim, "ticker", "inner",
                               ["sector", "name"])
     now = group_median(latest.where(F.col("sector").isNotNull()), ["sector"],
                        {"sector_per_median": "per", "sector_pbr_median": "pbr",
-                        "sector_roe_median": "roe"}, accuracy=acc, broadcast_max_rows=bmax)
+                        "sector_roe_median": "roe"}, accuracy=acc)
     recent = join_current_dim(trailing_period(valuation, "price_date", 3), dim, "ticker",
                               "inner", ["sector"]).where(F.col("sector").isNotNull())
     hist = group_median(recent, ["sector"], {"sector_per_median_3yr": "per",
                                              "sector_pbr_median_3yr": "pbr"},
-                        accuracy=acc, broadcast_max_rows=bmax)
+                        accuracy=acc)
     flags = recent.groupBy("sector").agg(F.bool_or("is_reconstructed")
                                          .alias("includes_reconstructed"))
     out = latest.join(now, "sector", "left").join(hist, "sector", "left").join(

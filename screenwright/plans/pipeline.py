@@ -93,18 +93,29 @@ def weekly_ingest(spark: SparkSession, raw: dict[str, DataFrame], storage: Stora
                   date: dt.date) -> DataFrame:
     """Land and load all four endpoints for one date, each on its own: a failing endpoint is
     reported with NULL counts and does not stop the others."""
-    rows = []
+    rows, _ = _ingest(raw, storage, date)
+    return spark.createDataFrame(
+        rows, "endpoint string, snapshot_date date, row_count bigint, failed_fetches bigint")
+
+
+class IngestError(RuntimeError):
+    """An endpoint's fetches could not be loaded, so nothing was built from them."""
+
+
+def _ingest(raw: dict[str, DataFrame], storage: Storage, date: dt.date) -> tuple[list, dict]:
+    """The rows of :func:`weekly_ingest`, and the error of each endpoint that failed."""
+    rows, errors = [], {}
     for e in ENDPOINTS:
         try:
             land_raw_snapshot(raw[e], storage, e, date)
-            loaded = load_bronze_partition(spark, storage, e, date)
+            loaded = load_bronze_partition(raw[e].sparkSession, storage, e, date)
             c = loaded.agg(F.count(F.lit(1)).alias("n"),
                            F.count_if(F.col("payload").isNull()).alias("failed")).first()
             rows.append((e, date, int(c["n"]), int(c["failed"])))
-        except Exception:  # one endpoint's failure is reported, not raised
+        except Exception as error:  # one endpoint's failure is reported and doesn't stop the others
             rows.append((e, date, None, None))
-    return spark.createDataFrame(
-        rows, "endpoint string, snapshot_date date, row_count bigint, failed_fetches bigint")
+            errors[e] = error
+    return rows, errors
 
 
 def backfill_bronze(raw: dict[str, DataFrame], storage: Storage,
@@ -171,10 +182,13 @@ def _write(df: DataFrame, storage: Storage, layer: str, name: str) -> DataFrame:
 
 
 def silver_build(spark: SparkSession, storage: Storage, rules: dict[str, DataFrame],
-                 settings: Settings = DEFAULT_SETTINGS) -> tuple[DataFrame, bool]:
+                 settings: Settings = DEFAULT_SETTINGS, not_gating: tuple[str, ...] = ()
+                 ) -> tuple[DataFrame, bool]:
     """Rebuild every Silver table from Bronze, then run the Silver checks.
 
-    Returns (one row per table with its row count and the gate result, gate result). Each table
+    Returns (one row per table with its row count and the gate result, gate result); the filings
+    belong to the financials snapshot and have no row of their own. Checks named in
+    ``not_gating`` are recorded but don't fail the build. Each table
     is written, then read back for the tables after it, so every input is parsed once.
     """
     wh = Warehouse(spark, {**bronze_tables(spark, storage), **rules}, settings)
@@ -185,9 +199,9 @@ def silver_build(spark: SparkSession, storage: Storage, rules: dict[str, DataFra
         written[name] = df
     checks = quality.silver_checks(written, settings)
     audit = quality.violation_counts(spark, checks, "silver")
-    _write(audit, storage, "audit", "silver_checks")
-    passed = audit.where(~F.col("passed")).count() == 0
-    counts = [(n, written[n].count()) for n in SILVER_TABLES]
+    audit = _write(audit, storage, "audit", "silver_checks")
+    passed = audit.where(~F.col("passed") & ~F.col("check_name").isin(*not_gating)).isEmpty()
+    counts = [(n, written[n].count()) for n in SILVER_TABLES if n != "annual_filings"]
     return spark.createDataFrame([(n, c, passed) for n, c in counts],
                                  "table_name string, row_count bigint, passed boolean"), passed
 
@@ -200,13 +214,9 @@ def gold_build(spark: SparkSession, storage: Storage, rules: dict[str, DataFrame
                silver_passed: bool, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rebuild the Gold tables from Silver and the rule tables, register the two report views,
     then run the Gold checks. When Silver failed nothing is written and the previous Gold tables
-    stay as they were; the result then lists the stored tables with ``passed`` false."""
+    stay as they were; the result then has no rows."""
     if not silver_passed:
-        rows = []
-        for n in GOLD_TABLES:
-            stored = read_if_written(spark, storage.table("gold", n))
-            rows.append((n, stored.count() if stored is not None else None, False))
-        return spark.createDataFrame(rows, "table_name string, row_count bigint, passed boolean")
+        return spark.createDataFrame([], "table_name string, row_count bigint, passed boolean")
     wh = Warehouse(spark, {**silver_tables(spark, storage), **rules}, settings)
     written = {}
     for name in GOLD_TABLES:
@@ -218,8 +228,8 @@ def gold_build(spark: SparkSession, storage: Storage, rules: dict[str, DataFrame
     t = {**written, "dim_company": wh.dim_company,
          "fct_financials_snapshot": wh.fct_financials_snapshot}
     audit = quality.violation_counts(spark, quality.gold_checks(t), "gold")
-    _write(audit, storage, "audit", "gold_checks")
-    passed = audit.where(~F.col("passed")).count() == 0
+    audit = _write(audit, storage, "audit", "gold_checks")
+    passed = audit.where(~F.col("passed")).isEmpty()
     return spark.createDataFrame([(n, written[n].count(), passed) for n in GOLD_TABLES],
                                  "table_name string, row_count bigint, passed boolean")
 
@@ -229,15 +239,23 @@ def weekly_warehouse_build(spark: SparkSession, raw: dict[str, DataFrame],
                            settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The weekly job: ingest ``date``, advance the company history, rebuild Silver, gate,
     rebuild Gold, gate. Returns the Gold build's rows, or the Silver rows (``passed`` false)
-    when the Silver gate stopped the run."""
-    weekly_ingest(spark, raw, storage, date).collect()
+    when the Silver gate stopped the run.
+
+    An endpoint that fails to load ends the run with :class:`IngestError` before anything is
+    built. Rows dated after today don't stop Gold here; they make ``passed`` false on its rows.
+    """
+    _, errors = _ingest(raw, storage, date)
+    if errors:
+        raise IngestError("; ".join(f"{e}: {error}" for e, error in errors.items())) from next(iter(errors.values()))
     bronze_quote = read_bronze(spark, bronze_table_path(storage.bronze, "quote"))
     company_history(spark, staging.stg_quote(bronze_quote), rules["exchange_mapping"], storage,
                     date, settings)
-    silver_rows, passed = silver_build(spark, storage, rules, settings)
+    silver_rows, passed = silver_build(spark, storage, rules, settings, not_gating=("check_not_future",))
     if not passed:
         return silver_rows
-    return gold_build(spark, storage, rules, passed, settings)
+    in_time = spark.read.parquet(storage.table("audit", "silver_checks")).where(~F.col("passed")).isEmpty()
+    return gold_build(spark, storage, rules, passed, settings).withColumn(
+        "passed", F.col("passed") & F.lit(in_time))
 
 
 def quality_gate(spark: SparkSession, storage: Storage, rules: dict[str, DataFrame],

@@ -53,7 +53,7 @@ def report_sector(metrics: DataFrame, dim: DataFrame, sector_valuation: DataFram
     sizes = share_of_total(sizes, "stock_count", "pct_of_universe", 1)
     med = lower_medians(base, ["sector"], {"median_per": "per", "median_pbr": "pbr",
                                            "median_roe": "roe"},
-                        settings.median_sketch_accuracy, settings.broadcast_max_rows)
+                        settings.median_sketch_accuracy)
     hist = sector_valuation.groupBy("sector").agg(
         F.max("sector_per_median_3yr").alias("median_per_3yr"),
         F.bool_or("includes_reconstructed").alias("includes_reconstructed"))

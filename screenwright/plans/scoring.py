@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.functions.columns import bucketize
 from screenwright.operators.joins import (
-    band_join, bounded_broadcast, dense_spine, join_current_dim, keyed_product,
+    band_join, dense_spine, join_current_dim, keyed_product,
 )
 from screenwright.operators.windows import rank_desc_by_histogram
 from screenwright.plans.metrics import int_metrics_unpivot
@@ -52,12 +52,11 @@ def fct_metric_scores(metrics: DataFrame, rules: DataFrame, models: DataFrame, m
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Points per stock, snapshot, model and metric: every rule band containing the metric value
     (half-open ``[min, max)``; the PBR-by-ROE model's own PBR bands excluded), plus the PBR-by-ROE
-    rule and the moat points. The rule table is broadcast, so the band join is a hash join on the
+    rule and the moat points. The rule table is small, so the band join is a hash join on the
     metric name with the range as a residual filter."""
     bands = rules.where(~((F.col("model_version") == settings.pbr_by_roe_model)
                           & (F.col("metric") == "pbr")))
-    bands = bounded_broadcast(bands.select("model_version", "metric", "min_value", "max_value",
-                                           "points"), settings.broadcast_max_rows)
+    bands = bands.select("model_version", "metric", "min_value", "max_value", "points")
     long = int_metrics_unpivot(metrics)
     banded = band_join(long, bands, "metric", "value", "min_value", "max_value")
     return (banded.select(*SCORE_COLUMNS)
@@ -89,7 +88,7 @@ def mart_leaderboard(metrics: DataFrame, scores: DataFrame, models: DataFrame, d
                        + F.lit(0.0))
     lb = lb.withColumn("grade", grade(F.col("normalized_score")))
     lb = rank_desc_by_histogram(lb, ["snapshot_date", "model_version"], "normalized_score",
-                                "rank", settings.broadcast_max_rows)
+                                "rank")
     lb = join_current_dim(lb, dim, "ticker", "left", ["name", "sector", "market"])
     return lb.select("ticker", "snapshot_date", "model_version", "name", "sector", "market",
                      "total_score", "normalized_score", "grade", "rank")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import (
-    bounded_broadcast, join_current_dim, latest_batch, weekly_grid as _weekly_grid,
+    join_current_dim, latest_batch, weekly_grid as _weekly_grid,
 )
 from screenwright.operators.reshape import date_to_utc_midnight, null_safe_differs, scd2_merge
 from screenwright.operators.windows import latest_row
@@ -24,9 +24,7 @@ DIM_COLUMNS = ["ticker", *COMPANY_ATTRIBUTES, "is_delisted", "valid_from", "vali
 
 
 def _with_market(df: DataFrame, exchange_mapping: DataFrame, settings: Settings) -> DataFrame:
-    mapping = bounded_broadcast(
-        exchange_mapping.select("exchange_code", "market"), settings.broadcast_max_rows)
-    return df.join(mapping, "exchange_code", "left")
+    return df.join(exchange_mapping.select("exchange_code", "market"), "exchange_code", "left")
 
 
 def company_attributes(quotes: DataFrame, exchange_mapping: DataFrame,

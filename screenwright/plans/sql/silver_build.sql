@@ -7,6 +7,5 @@ FROM (
   UNION ALL SELECT 'stg_dividends', (SELECT count(*) FROM stg_dividends)
   UNION ALL SELECT 'dim_company', (SELECT count(*) FROM dim_company)
   UNION ALL SELECT 'fct_price_daily', (SELECT count(*) FROM fct_price_daily)
-  UNION ALL SELECT 'annual_filings', (SELECT count(*) FROM annual_filings)
   UNION ALL SELECT 'fct_financials_snapshot', (SELECT count(*) FROM fct_financials_snapshot)
   UNION ALL SELECT 'fct_dividend_history', (SELECT count(*) FROM fct_dividend_history)) t

@@ -10,11 +10,10 @@ from pyspark.sql import SparkSession
 # Session settings the library relies on: UTC for every date derived from a timestamp, ANSI
 # arithmetic, adaptive execution (coalescing, skew-join and rebalance splitting) on.
 #
-# Two settings only matter for small inputs. Adaptive coalescing aims at total/parallelism bytes
+# Adaptive coalescing aims at total/parallelism bytes
 # per task but never below ``minPartitionSize``; at the default 1 MB a small shuffle collapses
 # into one task, which then writes every date folder of a partitioned table one file after
-# another. Large shuffles still aim at the 64 MB advisory size. Listing a table with many date
-# folders runs as a distributed job with one task per folder unless capped.
+# another. Large shuffles still aim at the 64 MB advisory size.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -22,7 +21,6 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
 }
@@ -70,12 +68,3 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     import uuid
 
     return f"{storage_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, or None for remote storage."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

@@ -30,8 +30,7 @@ def overwrite_partition(df: DataFrame, table: str, date: dt.date | str) -> int:
     staged = df.select(*ENVELOPE_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n = staged.count()
-        (staged.drop("snapshot_date").coalesce(max(1, min(64, n // 500_000 + 1)))
-         .sortWithinPartitions("ticker", "ingested_at")
+        (staged.drop("snapshot_date").hint("rebalance").sortWithinPartitions("ticker", "ingested_at")
          .write.mode("overwrite").parquet(partition_path(table, date)))
     finally:
         staged.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from screenwright.schemas import ENVELOPE, RULE_TABLES, SCREENER_LISTINGS
+from screenwright.sources.rules import load_seed
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None
@@ -24,7 +25,8 @@ def read_raw(spark: SparkSession, root: str, endpoint: str) -> DataFrame:
 
 
 def read_rules(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return read_table(spark, root, name, RULE_TABLES[name])
+    """A rule table, checked against its declared schema; a mismatch raises."""
+    return load_seed(spark, f"{root.rstrip('/')}/{name}.parquet", RULE_TABLES[name])
 
 
 def read_listings(spark: SparkSession, root: str) -> DataFrame:

@@ -44,7 +44,12 @@ def load_rule_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> di
             for name, schema in RULE_TABLES.items()}
 
 
+def _rows_read_whole(df: DataFrame) -> int:
+    """The row count, with every column read: a plain count would not parse the values."""
+    return df.agg(F.count(F.lit(1)), F.max(F.xxhash64(*df.columns))).first()[0]
+
+
 def rule_table_counts(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
     """Load every rule table and report its row count; any mismatch raises."""
-    rows = [(name, df.count()) for name, df in load_rule_tables(spark, root, fmt).items()]
+    rows = [(name, _rows_read_whole(df)) for name, df in load_rule_tables(spark, root, fmt).items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

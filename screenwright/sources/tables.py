@@ -36,12 +36,6 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     w.parquet(path)
 
 
-def read_materialized(spark: SparkSession, path: str, columns: Sequence[str] | None = None
-                      ) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when no table has been written there yet.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from screenwright import jobs
 from screenwright.config import DEFAULT_SETTINGS
 from screenwright.operators.asof import asof_join
-from screenwright.operators.joins import band_join, bounded_broadcast
+from screenwright.operators.joins import band_join
 from screenwright.plans import quality, scoring, silver
 
 D = dt.date
@@ -79,9 +79,7 @@ def test_asof_join_plan_has_no_join_and_band_join_broadcasts(spark):
     plan = _plan(asof_join(left, right, ["k"], "t", "rt", ["v"]))
     assert "Join" not in plan and "Window" in plan
     values = spark.createDataFrame([("per", 3.0)], "metric string, value double")
-    bands = bounded_broadcast(spark.createDataFrame([("per", 0.0, 5.0, 2)],
-                                                    "metric string, lo double, hi double, p bigint"),
-                              1000)
+    bands = spark.sql("SELECT 'per' AS metric, 0.0D AS lo, 5.0D AS hi, 2L AS p")
     assert "BroadcastHashJoin" in _plan(band_join(values, bands, "metric", "value", "lo", "hi"))
 
 

@@ -11,7 +11,10 @@ import os
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from screenwright import jobs
+from screenwright.plans import silver
 
 
 @pytest.fixture(scope="module")
@@ -49,16 +52,20 @@ def test_point_in_time_metrics_use_only_knowable_filings_and_dividends(spark, fo
         bad = [i for i in base.index if not _close(got.at[i, c], base.at[i, c])]
         assert bad == [], c
     snap = _pd(wh.fct_financials_snapshot).set_index(["ticker", "snapshot_date"])
-    filings = _pd(wh.annual_filings)
-    filings["eps"] = [n / s if s not in (0, None) and not pd.isna(s) and not pd.isna(n) else None
-                      for n, s in zip(filings.net_income, filings.shares_outstanding)]
-    divs = _pd(wh.fct_dividend_history)
+    # what fetches up to each date reported
+    known = {d: (_pd(silver.annual_filings(wh.stg_financials.where(F.col("snapshot_date") <= F.lit(d)))),
+                 _pd(silver.fct_dividend_history(wh.stg_dividends.where(F.col("snapshot_date") <= F.lit(d)))))
+             for d in {d for _, d in got.index}}
+    for filings, _ in known.values():
+        filings["eps"] = [n / s if s not in (0, None) and not pd.isna(s) and not pd.isna(n) else None
+                          for n, s in zip(filings.net_income, filings.shares_outstanding)]
     for (t, d), row in got.iterrows():
+        filings, divs = known[d]
         # EPS growth from the filing the snapshot carries against the period before it
         pe = snap.at[(t, d), "income_period_end"]
         f = filings[filings.ticker == t].sort_values("period_end")
         g = None
-        if pe is not None and not pd.isna(pe):
+        if pe is not None and not pd.isna(pe) and pe in list(f.period_end):
             pos = list(f.period_end).index(pe)
             if pos > 0:
                 x, prev = f.eps.iloc[pos], f.eps.iloc[pos - 1]
@@ -105,9 +112,11 @@ def test_model_disagreement_driver_brute_force(spark, folder, wh):
         for m, part in s.groupby("metric"):
             a = part[part.model_version == "v1"].points.sum()
             b = part[part.model_version == "v2"].points.sum()
-            gaps[m] = (a / maxima["v1"] * 100 - b / maxima["v2"] * 100, a, b)
+            gap = a / maxima["v1"] * 100 - b / maxima["v2"] * 100
+            if gap * r.rank_delta < 0:  # the model that ranks the stock higher gives more
+                gaps[m] = (gap, a, b)
         if not gaps:
-            assert r.driver_metric is None
+            assert pd.isna(r.driver_metric)
             continue
         best = max(gaps, key=lambda m: (abs(gaps[m][0]), m))
         assert r.driver_metric == best
@@ -117,13 +126,14 @@ def test_model_disagreement_driver_brute_force(spark, folder, wh):
 def test_four_week_movers_brute_force(spark, folder, wh):
     got = _pd(jobs.four_week_movers(spark, folder))
     lb = _pd(wh.mart_leaderboard)
-    lb = lb[lb.model_version == "v2"]
+    lb = lb[(lb.model_version == "v2") & (lb.snapshot_date <= jobs.S.today)]
     snap = _pd(wh.fct_financials_snapshot).set_index(["ticker", "snapshot_date"])
     latest = lb.snapshot_date.max()
     rows = []
     for _, r in lb[lb.snapshot_date == latest].iterrows():
         back = r.snapshot_date - dt.timedelta(days=28)
-        hist = lb[(lb.ticker == r.ticker) & (lb.snapshot_date <= back)]
+        hist = lb[(lb.ticker == r.ticker) & (lb.snapshot_date <= back)
+                  & (lb.snapshot_date >= back - dt.timedelta(days=6))]
         if len(hist) == 0:
             continue
         p = hist.sort_values("snapshot_date").iloc[-1]

@@ -192,10 +192,29 @@ def test_silver_failure_blocks_gold_and_keeps_previous_gold(spark, small, scratc
     pipeline.weekly_ingest(spark, {**raw, "quote": future}, storage, D(2027, 2, 12))
     rows2, passed2 = pipeline.silver_build(spark, storage, rules)
     assert not passed2 and all(not r.passed for r in rows2.collect())
-    kept = {r.table_name: r.row_count for r in
-            pipeline.gold_build(spark, storage, rules, passed2).collect()}
-    assert kept == gold
+    assert pipeline.gold_build(spark, storage, rules, passed2).collect() == []
+    assert {n: spark.read.parquet(storage.table("gold", n)).count() for n in gold} == gold
     gate = {(r.check_name, r.layer): r.violations for r in
             pipeline.quality_gate(spark, storage, rules).collect()}
     assert gate[("check_not_future", "silver")] == 1
     assert len(gate) == 11
+
+
+def test_failed_ingest_stops_the_weekly_build_before_anything_is_built(spark, small, scratch_dir):
+    raw = {e: read_raw(spark, small, e) for e in ("quote", "price_history", "financials", "dividends")}
+    rules = {n: read_rules(spark, small, n) for n in jobs.RULE_NAMES}
+    broken = raw["price_history"].withColumn("payload", F.raise_error(F.lit("no connection")).cast("string"))
+    with pytest.raises(pipeline.IngestError, match="price_history"):
+        pipeline.weekly_warehouse_build(spark, {**raw, "price_history": broken}, rules,
+                                        Storage(scratch_dir), FIRST)
+    assert not os.path.exists(os.path.join(scratch_dir, "silver"))
+
+
+def test_weekly_build_reaches_gold_and_stores_the_whole_company_history(spark, small, monkeypatch, scratch_dir):
+    monkeypatch.setattr(jobs, "_storage", lambda spark: Storage(scratch_dir))
+    tables = {r.table_name for r in jobs.weekly_warehouse_build(spark, small).collect()}
+    assert "mart_leaderboard" in tables
+    runs = spark.read.parquet(Storage(scratch_dir).company_history)
+    last = runs.where(F.col("run_date") == runs.select(F.max("run_date")).scalar()).drop("run_date")
+    kept = spark.read.parquet(Storage(scratch_dir).table("silver", "dim_company"))
+    assert {tuple(r) for r in last.select(*kept.columns).collect()} == {tuple(r) for r in kept.collect()}
