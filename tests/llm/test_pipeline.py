@@ -1,0 +1,22 @@
+"""The corpus pipeline on a small folder of made-up documents."""
+
+from __future__ import annotations
+
+import corpus_pipeline
+from llm.corpus import documents
+
+
+def test_stages_keep_columns_and_one_of_each_copy(spark, scratch_dir):
+    documents(spark).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, scratch_dir)
+        assert result.columns == docs.columns
+        docs = corpus_pipeline.written(result, "stage")
+    kept = {r.doc_id: r.text for r in docs.collect()}
+    assert 22 in kept and not {20, 21} & set(kept)
+    assert 23 in kept and 24 not in kept
+    assert kept[33].count("[SECRET]") == 4
+    pieces = corpus_pipeline.run(spark, scratch_dir)
+    assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(kept)
