@@ -51,8 +51,9 @@ def _fill(cells: Cells, ends: np.ndarray, shards: int, capacity: int, inside: bo
     return None
 
 
-def _least_capacity(cells: Cells, ends: np.ndarray, shards: int, inside: bool) -> int:
-    low, high = -(-int(ends[-1]) // shards), int(ends[-1])
+def _least_capacity(cells: Cells, ends: np.ndarray, shards: int, largest: int, inside: bool) -> int:
+    """The least capacity, from that of the ``largest`` group up, with which all is placed."""
+    low, high = max(largest, -(-int(ends[-1]) // shards)), int(ends[-1])
     while low < high:
         middle = (low + high) // 2
         if _fill(cells, ends, shards, middle, inside) is None:
@@ -86,9 +87,10 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
     cells = load(bits, None)
     if not len(cells.last):
         return []
+    largest = groups.agg(F.max("size")).first()[0]
     while True:
         ends = cells.ends
-        low, high = (_least_capacity(cells, ends, shards, inside) for inside in (True, False))
+        low, high = (_least_capacity(cells, ends, shards, largest, inside) for inside in (True, False))
         earliest, latest = np.zeros(shards, dtype=np.int64), _fill(cells, ends, shards, high, True)
         at = 0
         for n in range(shards):  # as `low` may not do with whole cells, shards may fall short of the end
@@ -98,11 +100,10 @@ def find_cuts(groups: DataFrame, shards: int) -> list[int]:
         open_ = np.zeros(len(ends), dtype=bool)
         for first, last in zip(earliest, latest):
             open_ |= (ends > first) & (begins < max(last, first + 1))
-        open_ &= cells.groups > 1
-        if low == high or not open_.any() or bits == _KEY_BITS:
+        if low == high or not (open_ & (cells.groups > 1)).any() or bits == _KEY_BITS:
             break
         previous = np.concatenate([[-1], cells.last[:-1]])
-        # neighbouring cells are read as one range
+        # neighbouring cells are read as one range, so there are no more ranges than shards
         starts = np.flatnonzero(open_ & ~np.concatenate([[False], open_[:-1]]))
         stops = np.flatnonzero(open_ & ~np.concatenate([open_[1:], [False]]))
         bits = min(_KEY_BITS, bits + _MORE_BITS)
