@@ -18,9 +18,9 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.plans import analysis as A
 from screenwright.plans import insights as I
 from screenwright.plans import quality as Q
-from screenwright.plans import scoring, silver
+from screenwright.plans import refetch, scoring, silver
 from screenwright.plans.pipeline import (
-    Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
+    SOURCE, Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
     land_raw_snapshot as _land, load_bronze_partition as _load, quality_gate as _quality_gate,
     silver_build as _silver_build, weekly_ingest as _weekly_ingest,
     weekly_warehouse_build as _weekly_build,
@@ -29,7 +29,7 @@ from screenwright.plans.universe import select_universe as _select_universe
 from screenwright.plans.warehouse import RULE_NAMES, Warehouse
 from screenwright.schemas import ENDPOINTS
 from screenwright.session import new_run_folder
-from screenwright.sources.landing import pack_price_payloads
+from screenwright.sources.landing import build_envelope as _build_envelope, pack_price_payloads
 from screenwright.sources.rules import rule_table_counts
 
 S = DEFAULT_SETTINGS
@@ -359,5 +359,21 @@ def select_universe(spark, root, limit: int = 1000):
     return _select_universe(warehouse(spark, root).listings(), limit)
 
 
+def build_envelope(spark, root, date: dt.date = FIRST_RUN, limit: int = 1000):
+    """The raw records of one run over the chosen universe, missing fetches included."""
+    wh = warehouse(spark, root)
+    requested = _select_universe(wh.listings(), limit).withColumnRenamed("symbol", "ticker")
+    return _build_envelope(requested, _raw(wh), SOURCE, date)
+
+
+def financial_restatements(spark, root):
+    return refetch.financial_restatements(warehouse(spark, root).stg_financials)
+
+
+def price_backfill_plan(spark, root, today: dt.date = S.today):
+    wh = warehouse(spark, root)
+    return refetch.price_backfill_plan(wh.raw("price_history"), wh.fct_price_daily, wh.stg_prices, today)
+
+
 def load_rule_tables(spark, root):
     return rule_table_counts(spark, root)
