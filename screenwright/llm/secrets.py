@@ -30,10 +30,11 @@ CLASSES = (
 # Strings that look random but are no secrets: identifiers in UUID form, paths and placeholders.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}$",
-    r"^/?([a-z_]+/)+[a-z_0-9-]*$",
+    r"^/?(?:[a-z_]+/)++[a-z_0-9-]*$",
     r"(?i)example|placeholder|changeme|your[_-]",
 )
 WINDOW = 20
+_STRETCH = 1000  # characters of a long string whose windows are looked at together
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -82,6 +83,18 @@ def _occurrences(text: Column, char: Column) -> Column:
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
     """The greatest Shannon entropy, in bits a character, of any ``window`` characters in a row.
 
+    A long string is taken in stretches that overlap by a window less one character, since
+    reaching a place in a string takes longer the further on it lies.
+    """
+    stretches = F.regexp_extract_all(
+        text, F.lit(f"(?s)(?=(.{{{window},{_STRETCH + window - 1}}})).{{1,{_STRETCH}}}"), F.lit(1))
+    return F.when(F.char_length(text) <= _STRETCH, _stretch_entropy(text, window)).otherwise(
+        F.array_max(F.transform(stretches, lambda part: _stretch_entropy(part, window))))
+
+
+def _stretch_entropy(text: Column, window: int) -> Column:
+    """:func:`window_entropy` of a short string.
+
     The entropy of a window follows from the sum of ``c log2 c`` over its characters' counts.
     Moving on by one character changes two counts, so only their terms of the sum are renewed.
     """
