@@ -32,8 +32,7 @@ def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without those likely to be toxic, by a tagger fitted to the folder's labels."""
     tagger = train(jobs.documents(spark, sf_dir), spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet"))
-    return _only(docs, written(score_toxicity(docs, tagger).where(F.col("score") < jobs.TOXIC_FROM)
-                               .select("doc_id"), "not-toxic"))
+    return score_toxicity(docs, tagger, with_rows=True).where(F.col("score") < jobs.TOXIC_FROM).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from screenwright.session import new_run_folder
 
 
-def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``text`` of each row; a NULL text is the empty text, other columns go."""
+def texts_of(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             more: Sequence[Column] = ()) -> DataFrame:
+    """``doc_id``, ``text`` and the columns ``more`` of each row; a NULL text is the empty text,
+    other columns go."""
     return docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), *more)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

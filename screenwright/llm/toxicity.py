@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from screenwright.llm.tables import texts_of
 
@@ -210,13 +211,20 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 1000, longest: in
     return fit_tagger([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.int64), share)
 
 
-def score_toxicity(docs: DataFrame, tagger: ToxicTagger, spans_over: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, tagger: ToxicTagger, spans_over: float = 0.5,
+                   with_rows: bool = False) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``spans`` of every document.
 
+    With ``with_rows``, ``row`` holds the document's own columns as they are, so a filter on the
+    score needs no join back to the documents.
+
     ``spans`` gives ``start`` and ``end`` (code points of the text, end exclusive) of each run of
     words more likely toxic than ``spans_over``. NULL and empty texts have no words and so the
     lowest score.
     """
+    rows = texts_of(docs, more=[F.struct("*").alias("row")] if with_rows else [])
+    carried = [f for f in rows.schema if f.name != "text"]
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
@@ -225,14 +233,14 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, spans_over: float = 0.5
                 texts = part["text"].to_pylist()
                 tagged = tagger.tag(texts, known)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array([tagger.score(t) for t in tagged], pa.float64()),
+                    [*(part[f.name] for f in carried), pa.array([tagger.score(t) for t in tagged], pa.float64()),
                      pa.array([_spans(text, t > spans_over) for text, t in zip(texts, tagged)], _SPANS)],
-                    names=["doc_id", "score", "spans"])
+                    names=[*(f.name for f in carried), "score", "spans"])
                 if len(known) > _CACHED_WORDS:
                     known.clear()
 
-    return texts_of(docs).mapInArrow(
-        score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
+    return rows.mapInArrow(score, StructType([*carried, *StructType.fromDDL(
+        "score double, spans array<struct<start:int,end:int>>")]))
 
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
