@@ -4,8 +4,6 @@ and approximate medians for very large groups."""
 
 from __future__ import annotations
 
-import pandas as pd
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,56 +204,22 @@ def four_week_movers(leaderboard: DataFrame, metrics: DataFrame, fin_snapshot: D
     return top_k(moved, [F.abs("score_change").desc(), F.col("ticker").asc()], k)
 
 
-def _trailing_rank(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per ticker (one pandas group): the PER percentile within the trailing window of each day.
-
-    Days are sorted; a sorted list of the window's non-NULL PERs is kept while the window slides,
-    so each day costs a binary search and one insertion and removal, not a scan of the window.
-    """
-    import bisect
-
-    pdf = pdf.sort_values("price_date", kind="mergesort").reset_index(drop=True)
-    days = pdf["price_date"].to_numpy()
-    starts = np.searchsorted(days, pdf["window_start"].to_numpy(), side="left")
-    per = pdf["per"].to_numpy(dtype="float64", na_value=np.nan)
-    window: list[float] = []
-    nulls = 0
-    lo = 0
-    out = np.zeros(len(pdf), dtype="float64")
-    for i in range(len(pdf)):
-        x = per[i]
-        if np.isnan(x):
-            nulls += 1
-        else:
-            bisect.insort(window, x)
-        while lo < starts[i]:
-            y = per[lo]
-            if np.isnan(y):
-                nulls -= 1
-            else:
-                del window[bisect.bisect_left(window, y)]
-            lo += 1
-        n = i - lo + 1
-        below = 0 if np.isnan(x) else nulls + bisect.bisect_left(window, x)
-        out[i] = 0.0 if n == 1 else below / (n - 1)
-    return pd.DataFrame({"ticker": pdf["ticker"], "price_date": pdf["price_date"],
-                         "per": pdf["per"], "per_percentile_3yr": out})
-
-
 def trailing_per_percentile_3yr(valuation: DataFrame, years: int = 3) -> DataFrame:
     """Each day's PER percentile against the same stock's days in the trailing ``years`` years
     only (both ends inclusive): ``(rank - 1) / (n - 1)`` with NULL PER ranked first and ties
     sharing the lowest rank, 0 for a single day.
 
-    A rank of the current value within a moving date range has no built-in window form, so each
-    ticker's history (bounded by its trading days) is ranked in one Arrow-batched pandas group.
+    Spark has no rank within a moving range, so the range's PERs are gathered (a stock has some
+    250 days a year) and those below the day's own are counted.
     """
-    v = valuation.select("ticker", "price_date", "per",
-                         F.add_months("price_date", -12 * years).alias("window_start"))
-    ranked = v.groupBy("ticker").applyInPandas(
-        _trailing_rank, "ticker string, price_date date, per double, per_percentile_3yr double")
-    # Rounded on the JVM side, half away from zero like every other rounded figure.
-    return ranked.withColumn("per_percentile_3yr", F.round("per_percentile_3yr", 3))
+    trailing = (f"OVER (PARTITION BY ticker ORDER BY price_date "
+                f"RANGE BETWEEN INTERVAL '{12 * years}' MONTH PRECEDING AND CURRENT ROW)")
+    v = valuation.select("ticker", "price_date", "per", F.expr(f"collect_list(per) {trailing}").alias("pers"),
+                         F.expr(f"count(*) {trailing}").alias("days"))
+    lower = F.size(F.filter("pers", lambda x: x < F.col("per"))) + F.col("days") - F.size("pers")
+    percentile = F.when(F.col("per").isNull() | (F.col("days") == 1), 0.0).otherwise(
+        lower / F.nullif(F.col("days") - 1, F.lit(0)))
+    return v.select("ticker", "price_date", "per", F.round(percentile, 3).alias("per_percentile_3yr"))
 
 
 def quality_in_drawdown(report: DataFrame, k: int = 20) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.plans import quality, silver, staging
-from screenwright.plans.warehouse import GOLD_TABLES, REPORT_VIEWS, SILVER_TABLES, Warehouse
+from screenwright.plans.warehouse import DATED_TABLES, GOLD_TABLES, REPORT_VIEWS, SILVER_TABLES, Warehouse
 from screenwright.schemas import ENDPOINTS
 from screenwright.sources.bronze import (
     bronze_table_path, load_all_dates, overwrite_partition, read_bronze,
@@ -32,7 +32,7 @@ LAYOUT = {
     "stg_financials": (["snapshot_date"], ["ticker"]),
     "stg_dividends": (["snapshot_date"], ["ticker"]),
     "dim_company": ([], ["ticker", "valid_from"]),
-    "fct_price_daily": (["price_date"], ["ticker"]),
+    "fct_price_daily": DATED_TABLES["fct_price_daily"],
     "annual_filings": ([], ["ticker", "period_end"]),
     "fct_financials_snapshot": (["snapshot_date"], ["ticker"]),
     "fct_dividend_history": ([], ["ticker", "fiscal_year"]),

@@ -18,6 +18,7 @@ from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.plans import marts, metrics, reports, scoring, silver, staging
 from screenwright.schemas import ENDPOINTS
 from screenwright.sources.raw import read_listings, read_raw, read_rules
+from screenwright.sources.tables import materialize_table
 
 # Tables read by several later tables; written once per build when the warehouse has a store.
 SHARED_TABLES = frozenset({
@@ -26,6 +27,9 @@ SHARED_TABLES = frozenset({
     "mart_leaderboard", "mart_price_history", "mart_sector_valuation",
 })
 
+# Of these, the tables that are partitioned by a date: (partition columns, clustering columns).
+DATED_TABLES = {"fct_price_daily": (["price_date"], ["ticker"])}
+
 RULE_NAMES = ("exchange_mapping", "scoring_rules", "scoring_models", "qualitative_moat")
 
 
@@ -93,8 +97,11 @@ class Warehouse:
         df = build()
         if self.store and name in SHARED_TABLES:
             path = f"{self.store.rstrip('/')}/{name}"
-            _sorted_for_lookups(df).write.mode("overwrite").parquet(path)
-            df = self.spark.read.parquet(path)
+            if name in DATED_TABLES:
+                materialize_table(df, path, *DATED_TABLES[name])
+            else:
+                _sorted_for_lookups(df).write.mode("overwrite").parquet(path)
+            df = self.spark.read.parquet(path).select(df.columns)  # partition columns are read last
         return df
 
     # Staging
