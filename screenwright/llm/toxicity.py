@@ -112,11 +112,12 @@ def _amount(tagged: np.ndarray) -> float:
     return float(np.log1p(np.maximum(0.0, 2 * tagged - 1).sum()))
 
 
-def _word_labels(texts: list[str], toxic: np.ndarray, least_share: float, purity: float) -> set[str]:
+def _word_labels(texts: list[str], toxic: np.ndarray, least_docs: int, purity: float) -> set[str]:
     """Words that mark toxic documents.
 
-    A feature marks them when it occurs in at least ``least_share`` of the toxic documents and
-    ``purity`` of its occurrences, by documents and after evening out the classes, are toxic.
+    A feature marks them when it occurs in at least ``least_docs`` toxic documents and ``purity``
+    of its occurrences, by documents and after evening out the classes, are toxic. The number is
+    no share of the toxic documents, which words of a less common language would never reach.
     """
     seen = {1: Counter(), 0: Counter()}
     vocabulary = set()
@@ -125,12 +126,12 @@ def _word_labels(texts: list[str], toxic: np.ndarray, least_share: float, purity
         vocabulary |= words
         seen[int(label)].update({f for w in words for f in features(w)})
     of_toxic, of_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
-    marks = {f for f, n in seen[1].items() if n >= max(3, least_share * of_toxic)
+    marks = {f for f, n in seen[1].items() if n >= least_docs
              and (rate := n / of_toxic) / (rate + (seen[0][f] + 0.5) / of_clean) >= purity}
     return {w for w in vocabulary if not marks.isdisjoint(features(w))}
 
 
-def fit_tagger(texts: list[str], toxic: np.ndarray, toxic_share: float, least_share: float = 0.02,
+def fit_tagger(texts: list[str], toxic: np.ndarray, toxic_share: float, least_docs: int = 3,
                purity: float = 0.97, rounds: int = 50, penalty: float = 1e-3) -> ToxicTagger:
     """Fit a tagger to documents labelled toxic (1) or clean (0).
 
@@ -141,7 +142,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, toxic_share: float, least_sh
     """
     unique = {text: label for text, label in zip(texts, toxic)}
     texts, toxic = list(unique), np.array(list(unique.values()), dtype=np.int64)
-    marks = _word_labels(texts, toxic, least_share, purity)
+    marks = _word_labels(texts, toxic, least_docs, purity)
     words = [WORD.findall(text.lower()) for text in texts]
     vocabulary = {w: n for n, w in enumerate(sorted(set().union(*words)))}
     uses = Counter(f for w in vocabulary for f in features(w))
