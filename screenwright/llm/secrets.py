@@ -21,10 +21,13 @@ KNOWN_FORMS = (
 ENTROPY = "entropy"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Character classes of candidates: pattern for the whole string, least bits a character in some
-# window. Random hex digits reach about 3.3 bits in 20 characters, random base64 about 4.1.
+# window. The fewer characters an alphabet has, the less its random strings reach: of 20 random
+# lower-case letters and digits, or upper-case base32 characters, 1 in 100 stays below 3.3 bits.
 CLASSES = (
     (r"^[0-9]+$", None),
     (r"^[0-9A-Fa-f]+$", 3.0),
+    (r"^(?=.*[0-9])[0-9a-z]+$", 3.3),
+    (r"^(?=.*[0-9])[0-9A-Z]+$", 3.3),
     (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.8),
 )
 # Strings that look random but are no secrets: identifiers in UUID form, paths and placeholders.
