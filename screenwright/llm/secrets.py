@@ -19,7 +19,8 @@ KNOWN_FORMS = (
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
 ENTROPY = "entropy"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+# '=' ends a candidate, so a name and its value are two; only padding at the end belongs to one.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{18,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?+"
 # Character classes of candidates: pattern for the whole string, least bits a character in some
 # window. The fewer characters an alphabet has, the less its random strings reach: of 20 random
 # lower-case letters and digits, or upper-case base32 characters, 1 in 100 stays below 3.3 bits.
@@ -36,7 +37,7 @@ ALLOWED = (
     r"^/?(?:[a-z_]+/)++[a-z_0-9-]*$",
     r"(?i)example|placeholder|changeme|your[_-]",
 )
-WINDOW = 20
+WINDOW = 20  # also the least length of a candidate
 _STRETCH = 1000  # characters of a long string whose windows are looked at together
 
 
@@ -134,12 +135,24 @@ def _random(found: Column) -> Column:
     return F.coalesce(~allowed & limit.isNotNull() & (window_entropy(found) >= limit), F.lit(False))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of the spans, so all else keeps its position."""
+    def blank(state: Column, span: Column) -> Column:
+        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
+        return F.struct(F.concat(state["done"], F.substring(text, state["at"] + 1, start - state["at"]),
+                                 F.repeat(F.lit(" "), end - start)).alias("done"), end.alias("at"))
+
+    done = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), blank,
+                       lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
     """The columns ``keep`` of every document, with ``base`` and ``secrets``.
 
     ``base`` holds the spans of :data:`KNOWN_FORMS`; matches of one kind don't overlap and the
     leftmost wins, before short ones are dropped. ``secrets`` adds random-looking strings
-    (kind ``entropy``) that lie outside the base spans. A span has ``start``, ``end`` (code
+    (kind ``entropy``) found in what lies outside the base spans. A span has ``start``, ``end`` (code
     points, end exclusive) and ``kind``; spans are in order of start, then kind. A NULL text is
     empty and has none.
     """
@@ -147,11 +160,13 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id", "text")) -> D
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = docs.select(*[text.alias(c) if c == "text" else F.col(c) for c in keep]).withColumn(
         "base", F.array_sort(F.concat(*[_known(F.col("text"), n) for n in range(rank)])))
+    # the text outside the base spans is a column of its own for a moment, so it is made only once
+    rest = known.withColumn("secrets", _blanked(F.col("text"), F.col("base")))
     added = F.transform(
-        F.filter(_matches(F.col("text"), CANDIDATE), lambda m: ~F.exists(
-            "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])) & _random(m["found"])),
+        F.filter(_matches(F.col("secrets"), CANDIDATE),
+                 lambda m: (F.char_length(m["found"]) >= WINDOW) & _random(m["found"])),
         lambda m: _span(m["start"], m["end"], rank, ENTROPY))
-    return known.withColumn("secrets", F.array_sort(F.concat("base", added)))
+    return rest.withColumn("secrets", F.array_sort(F.concat("base", added)))
 
 
 def spans_text(spans: Column | str) -> Column:
