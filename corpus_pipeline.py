@@ -20,13 +20,31 @@ from screenwright.llm.tables import written
 from screenwright.llm.toxicity import score_toxicity, train
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``; NULL counts as a value.
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``row_id``, different for each row, and the row itself (``row``).
+
+    ``doc_id`` may be missing or repeated, so it can't tell rows apart. The table is written, since
+    ids given again could differ.
+    """
+    return written(docs.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), "rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The rows' texts with ``row_id`` in place of ``doc_id``."""
+    return rows.select(F.col("row_id").alias("doc_id"), F.col("row.text").alias("text"))
+
+
+def _one_of_each(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """The row with the largest or smallest ``doc_id`` of each group (``row_id``, ``group_id``), as it
+    was; one without ``doc_id`` only if no row of its group has one.
 
     The ids grow with the documents, so they are merged with them at every size, never broadcast.
     """
-    ids = ids.select(F.col("doc_id").alias("kept_id")).hint("merge")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+    best, any_row = (F.max_by, F.max) if largest else (F.min_by, F.min)
+    kept = written(groups.join(rows.select("row_id", "row.doc_id").hint("merge"), "row_id").groupBy("group_id")
+                   .agg(F.coalesce(best("row_id", "doc_id"), any_row("row_id")).alias("row_id"))
+                   .select("row_id"), "kept-rows")
+    return rows.join(kept.hint("merge"), "row_id", "left_semi").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +55,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the largest id."""
-    return _only(docs, written(exact_duplicates(docs).where("kept").select("doc_id"), "not-copied"))
+    rows = _with_row_ids(docs)
+    groups = exact_duplicates(_texts(rows)).select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group_id"))
+    return _one_of_each(rows, groups, largest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with nearly equal SimHash fingerprints, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words=3, radius=2)
-    return _only(docs, written(groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-                               .select("doc_id"), "not-near"))
+    rows = _with_row_ids(docs)
+    groups = near_duplicate_groups(_texts(rows), shingle_words=3, radius=2).select(
+        F.col("doc_id").alias("row_id"), F.col("component_id").alias("group_id"))
+    return _one_of_each(rows, groups, largest=False)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

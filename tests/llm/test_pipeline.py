@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 from llm.corpus import documents
 
@@ -20,3 +22,12 @@ def test_stages_keep_columns_and_one_of_each_copy(spark, scratch_dir):
     assert kept[33].count("[SECRET]") == 4
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {r.doc_id for r in pieces.select("doc_id").collect()} == set(kept)
+
+
+def test_one_row_stays_of_rows_with_the_same_id_or_none(spark, scratch_dir):
+    one, two, three = ("first text of some words", "second text, quite another", "third one, unlike both others")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (1, three), (None, "a fourth without an id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = Counter(tuple(r) for r in stage(spark, docs, scratch_dir).collect())
+        assert kept == Counter(set(rows) - {(None, one)})
