@@ -90,7 +90,10 @@ class BytePairCodec:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        by_id: list[bytes | None] = [None] * (1 + max(ranks.values(), default=-1))
+        for token, rank in ranks.items():
+            by_id[rank] = token
+        self.tokens = pa.array(by_id, pa.large_binary())
         keys = list(ranks)
         self.hash = PerfectHash(keys)
         self.slot_keys: list[bytes] = [b""] * len(keys)
@@ -163,8 +166,18 @@ class BytePairCodec:
         for pieces in cut:
             yield list(chain.from_iterable(map(ids, pieces)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids; an id outside the vocabulary is an error.
+
+        The tokens of all lists are laid one after the other at once and then cut where lists end.
+        """
+        tokens = self.tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id is not in the vocabulary")
+        sizes = np.append(0, np.cumsum(ids.value_lengths().fill_null(0)))
+        _, offsets, data = tokens.buffers()
+        ends = np.frombuffer(offsets, dtype=np.int64, count=tokens.offset + len(tokens) + 1)[tokens.offset:][sizes]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data]).cast(pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -197,9 +210,6 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
                 part = batch.slice(at, _TEXTS_AT_ONCE)
-                flat = part["ids"].flatten().to_pylist()
-                ends = np.cumsum([0, *part["ids"].value_lengths().fill_null(0).to_pylist()]).tolist()
-                yield part.append_column("decoded", pa.array(
-                    [own.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary()))
+                yield part.append_column("decoded", own.decode(part["ids"]))
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")

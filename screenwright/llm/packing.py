@@ -86,9 +86,9 @@ class BestFit:
         return sequence, self.capacity - room
 
 
-def _pack_rows(capacity: int, length_col: str, rows_at_once: int):
-    """Best fit over the rows of one task, longest first within ``rows_at_once`` rows; sequences
-    stay open from one such block to the next."""
+def _pack_rows(capacity: int, length_col: str, rows_at_once: int, bytes_at_once: int):
+    """Best fit over the rows of one task, longest first within blocks of ``rows_at_once`` rows or
+    ``bytes_at_once`` bytes; sequences stay open from one block to the next."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit, first = BestFit(capacity), TaskContext.get().partitionId() << _TASK_BITS
 
@@ -101,13 +101,13 @@ def _pack_rows(capacity: int, length_col: str, rows_at_once: int):
             return (block.append_column("sequence_id", pa.array(spots[:, 0] + first))
                     .append_column("offset", pa.array(spots[:, 1])).to_batches(10_000))
 
-        held, rows = [], 0
+        held, rows, size = [], 0, 0
         for batch in batches:
             held.append(batch)
-            rows += batch.num_rows
-            if rows >= rows_at_once:
+            rows, size = rows + batch.num_rows, size + batch.nbytes
+            if rows >= rows_at_once or size >= bytes_at_once:
                 yield from place(held)
-                held, rows = [], 0
+                held, rows, size = [], 0, 0
         if rows:
             yield from place(held)
 
@@ -115,7 +115,7 @@ def _pack_rows(capacity: int, length_col: str, rows_at_once: int):
 
 
 def pack(items: DataFrame, capacity: int = 1024, length_col: str = "length", fan_in: int = 16,
-         carried: int = 1024, rows_at_once: int = 200_000) -> DataFrame:
+         carried: int = 1024, rows_at_once: int = 200_000, bytes_at_once: int = 64 << 20) -> DataFrame:
     """``items`` with the ``sequence_id`` each goes to and its ``offset`` there.
 
     Items of a sequence follow each other without gaps from offset 0 and never pass ``capacity``.
@@ -124,8 +124,8 @@ def pack(items: DataFrame, capacity: int = 1024, length_col: str = "length", fan
     task, which bounds what ``fan_in`` tasks send to one. The others stay as they are. A NULL
     length counts as 0; a longer item than ``capacity`` is an error.
     """
-    placed = written(written(items, "pack-items").mapInArrow(
-        _pack_rows(capacity, length_col, rows_at_once),
+    placed = written(items.mapInArrow(
+        _pack_rows(capacity, length_col, rows_at_once, bytes_at_once),
         ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema),
                    "sequence_id long, offset long"])), "packed")
 

@@ -5,7 +5,8 @@ Everything here is a column expression, so a scan runs inside Spark's own operat
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,31 @@ ALLOWED = (
     r"(?i)example|placeholder|changeme|your[_-]",
 )
 WINDOW = 20  # also the least length of a candidate
-_STRETCH = 1000  # characters of a long string whose windows are looked at together
+_STRETCH = 1000  # characters of a long string that are looked at together
+_MATCHES = 200  # elements of a long array that are added up together
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it in lambdas."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each element, the numbers up to it added up by ``add``, starting from 0.
+
+    An array grows by being copied, so long ones are taken in stretches: first the stretches'
+    totals, then the elements of each.
+    """
+    def fold(part: Column, start: Column) -> Column:
+        return F.slice(F.aggregate(part, F.array(start), lambda done, x: F.concat(
+            done, F.array(add(F.element_at(done, F.lit(-1)), x).cast("int")))), F.lit(2), F.size(part))
+
+    zero = F.lit(0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_MATCHES))
+    parts = F.transform(starts, lambda at: F.slice(values, at, F.lit(_MATCHES)))
+    totals = F.transform(parts, lambda part: F.aggregate(part, zero, lambda a, x: add(a, x).cast("int")))
+    return F.flatten(F.zip_with(parts, F.concat(F.array(zero), fold(totals, zero)), lambda part, before: F.when(
+        part.isNotNull(), fold(part, before)).otherwise(F.array().cast("array<int>"))))
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -47,20 +72,15 @@ def _matches(text: Column, pattern: str) -> Column:
     Spark has no function for the positions of all matches; they follow from the lengths of the
     matches and of the pieces between them.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), F.char_length)
-    none = F.lit(None).cast("array<struct<start:int,end:int,found:string>>")
-    empty = F.coalesce(none, F.array().cast("array<struct<start:int,end:int,found:string>>"))
-
-    def add(done: Column, at: Column) -> Column:
-        start = (F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + F.get(between, at)).cast("int")
-        match = F.get(found, at)
-        return F.concat(done, F.array(F.struct(
-            start.alias("start"), (start + F.char_length(match)).cast("int").alias("end"),
-            match.alias("found"))))
-
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(
-        F.sequence(F.lit(0), F.size(found) - 1), empty, add)).otherwise(empty)
+    pieces = F.filter(F.zip_with(
+        F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), F.char_length(match).alias("size"), match.alias("found"))),
+        lambda m: m["found"].isNotNull())
+    placed = _once(pieces, lambda ms: F.zip_with(
+        ms, _running(F.transform(ms, lambda m: m["gap"] + m["size"]), operator.add),
+        lambda m, end: F.struct((end - m["size"]).alias("start"), end.alias("end"), m["found"].alias("found"))))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(
+        F.array().cast("array<struct<start:int,end:int,found:string>>"))
 
 
 def _known(text: Column, rank: int) -> Column:
@@ -135,16 +155,34 @@ def _random(found: Column) -> Column:
     return F.coalesce(~allowed & limit.isNotNull() & (window_entropy(found) >= limit), F.lit(False))
 
 
+def _replaced(text: Column, spans: Column, fill: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``fill`` in place of each span.
+
+    Spans are in order of their start. ``fill`` gets a span and how far earlier ones reach; it stands
+    for what the span adds to them. The text is cut into short stretches first, since reaching a
+    place in a string takes longer the further on it lies.
+    """
+    def between(parts: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _STRETCH).cast("int")
+        some = F.array_join(F.slice(parts, first + 1, F.floor(end / _STRETCH).cast("int") - first + 1), "")
+        return F.substring(some, start - first * _STRETCH + 1, F.greatest(end - start, F.lit(0)))
+
+    def splice(s: Column) -> Column:
+        reached = F.concat(F.array(F.lit(0)), s["ends"])
+        pieces = F.zip_with(spans, F.slice(reached, F.lit(1), F.size(spans)), lambda span, at: F.concat(
+            between(s["parts"], at, F.greatest(at, span["start"])), fill(span, at)))
+        return F.concat(F.array_join(pieces, ""), between(s["parts"], F.element_at(s["ends"], F.lit(-1)), s["length"]))
+
+    known = F.struct(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_STRETCH}}}"), F.lit(0)).alias("parts"),
+                     _running(F.transform(spans, lambda span: span["end"]), F.greatest).alias("ends"),
+                     F.char_length(text).alias("length"))
+    return F.when(F.size(spans) > 0, _once(known, splice)).otherwise(text)
+
+
 def _blanked(text: Column, spans: Column) -> Column:
     """``text`` with spaces in place of the spans, so all else keeps its position."""
-    def blank(state: Column, span: Column) -> Column:
-        start, end = F.greatest(state["at"], span["start"]), F.greatest(state["at"], span["end"])
-        return F.struct(F.concat(state["done"], F.substring(text, state["at"] + 1, start - state["at"]),
-                                 F.repeat(F.lit(" "), end - start)).alias("done"), end.alias("at"))
-
-    done = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), blank,
-                       lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return _replaced(text, spans, lambda span, at: F.repeat(
+        F.lit(" "), F.greatest(at, span["end"]) - F.greatest(at, span["start"])))
 
 
 def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id", "text")) -> DataFrame:
@@ -176,13 +214,4 @@ def spans_text(spans: Column | str) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """``text`` with each span replaced by ``mark``; overlapping spans share one."""
-    def cut(state: Column, span: Column) -> Column:
-        apart = span["start"] >= state["at"]
-        return F.struct(
-            F.when(apart, F.concat(state["done"], F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                                   F.lit(mark))).otherwise(state["done"]).alias("done"),
-            F.greatest(state["at"], span["end"]).alias("at"))
-
-    done = F.aggregate(spans, F.struct(F.lit("").alias("done"), F.lit(0).alias("at")), cut,
-                       lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return _replaced(text, spans, lambda span, at: F.when(span["start"] >= at, F.lit(mark)).otherwise(F.lit("")))

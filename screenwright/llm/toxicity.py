@@ -29,6 +29,13 @@ _CACHED_WORDS = 300_000
 _CHAINS_AT_ONCE = 8_192
 
 
+def words_of(text: str) -> list[str]:
+    """The text's words in lower case. A capital that becomes two characters (İ) would break its
+    word in two, so such texts are cut first."""
+    lowered = text.lower()
+    return WORD.findall(lowered) if len(lowered) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
 def features(word: str) -> list[str]:
     """The word itself and its longer beginnings and ends."""
     return [word, *[word[:n] + "*" for n in HEADS if len(word) > n],
@@ -84,7 +91,7 @@ class ToxicTagger:
     def tag(self, texts: list[str], known: dict[str, float] | None = None) -> list[np.ndarray]:
         """Each word's probability of being toxic, for each text."""
         known = {} if known is None else known
-        words = [WORD.findall(text.lower()) for text in texts]
+        words = [words_of(text) for text in texts]
         for word in set().union(*words).difference(known):
             known[word] = self.evidence(word)
         starts = np.cumsum([0, *(_chains(len(w)) for w in words)])
@@ -122,7 +129,7 @@ def _word_labels(texts: list[str], toxic: np.ndarray, least_docs: int, purity: f
     seen = {1: Counter(), 0: Counter()}
     vocabulary = set()
     for text, label in zip(texts, toxic):
-        words = set(WORD.findall(text.lower()))
+        words = set(words_of(text))
         vocabulary |= words
         seen[int(label)].update({f for w in words for f in features(w)})
     of_toxic, of_clean = max(1, int(toxic.sum())), max(1, int((1 - toxic).sum()))
@@ -143,7 +150,7 @@ def fit_tagger(texts: list[str], toxic: np.ndarray, toxic_share: float, least_do
     unique = {text: label for text, label in zip(texts, toxic)}
     texts, toxic = list(unique), np.array(list(unique.values()), dtype=np.int64)
     marks = _word_labels(texts, toxic, least_docs, purity)
-    words = [WORD.findall(text.lower()) for text in texts]
+    words = [words_of(text) for text in texts]
     vocabulary = {w: n for n, w in enumerate(sorted(set().union(*words)))}
     uses = Counter(f for w in vocabulary for f in features(w))
     names = {f: n for n, f in enumerate(sorted(f for f, n in uses.items() if n > 1 or f in marks))}
@@ -250,12 +257,9 @@ _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     if not toxic.any():
         return []
-    lowered = text.lower()
-    if len(lowered) != len(text):  # some capitals become two characters; place words in the original
-        lowered = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     spans: list[dict[str, int]] = []
     before = False
-    for word, bad in zip(WORD.finditer(lowered), toxic.tolist()):
+    for word, bad in zip(WORD.finditer(text), toxic.tolist()):
         if bad and before:
             spans[-1]["end"] = word.end()
         elif bad:

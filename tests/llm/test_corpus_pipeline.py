@@ -31,3 +31,9 @@ def test_one_row_stays_of_rows_with_the_same_id_or_none(spark, scratch_dir):
     for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
         kept = Counter(tuple(r) for r in stage(spark, docs, scratch_dir).collect())
         assert kept == Counter(set(rows) - {(None, one)})
+
+
+def test_masking_keeps_columns_named_like_its_own(spark, scratch_dir):
+    # an invented credential
+    docs = spark.createDataFrame([(1, "token=hunter2hunter2 x", "b", "s", "r")], "doc_id long, text string, base string, secrets string, row string")
+    assert [tuple(r) for r in corpus_pipeline.mask_secrets(spark, docs, scratch_dir).collect()] == [(1, "[SECRET] x", "b", "s", "r")]
