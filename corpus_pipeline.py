@@ -70,9 +70,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets in their texts replaced by a mark."""
-    found = find_secrets(docs, keep=docs.columns)
-    return found.withColumn("text", redact(F.col("text"), F.col("secrets"))).withColumn(
-        "n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), keep=("text", "row"))
+    masked = found.select("row", redact(F.col("text"), F.col("secrets")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return masked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
