@@ -120,7 +120,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Each document's place and a checksum of its ids, read back from compressed token files."""
     path = new_run_folder(spark, "token-store")
-    write_token_store(word_token_ids(documents(spark, root), word_vocabulary(), WORD_END_ID), path)
+    width = "<u2"  # the vocabulary has under 65,536 ids
+    write_token_store(word_token_ids(documents(spark, root), word_vocabulary(), WORD_END_ID, width), path, width)
     return read_token_store(spark, path).select(
         "doc_id", "start", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"),
         F.crc32("token_ids").alias("ids_crc32"))

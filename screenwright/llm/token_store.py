@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from screenwright.llm import ans
 from screenwright.llm.tables import written
-from screenwright.llm.word_tokens import id_arrays
 
 BLOCK_TOKENS = 1 << 20
 _BLOCK = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()),
@@ -28,17 +27,23 @@ _BLOCK_DDL = ("part long, block long, start long, n_tokens long, doc_ids array<l
               "lanes int, states binary, places array<long>, checksum long")
 
 
-def _ids(part: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(x or b"" for x in part["token_ids"].to_pylist()), dtype="<u4")
+def id_arrays(ids: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Ids of several documents as one binary value each, little-endian unsigned 32-bit numbers."""
+    return pa.BinaryArray.from_buffers(pa.large_binary(), len(ends), [
+        None, pa.py_buffer(np.append(0, 4 * ends).astype("<i8")), pa.py_buffer(ids.astype("<u4", copy=False))]).cast(pa.binary())
 
 
-def count_ids(documents: DataFrame) -> DataFrame:
+def _ids(values: list[bytes | None], dtype: str) -> np.ndarray:
+    return np.frombuffer(b"".join(x or b"" for x in values), dtype=dtype)
+
+
+def count_ids(documents: DataFrame, dtype: str = "<u4") -> DataFrame:
     """``id`` and ``count`` of every token id in ``token_ids``; tasks add up their own first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, dtype=np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
-                more = np.bincount(_ids(batch.slice(at, 1000)), minlength=len(seen))
+                more = np.bincount(_ids(batch["token_ids"].slice(at, 1000).to_pylist(), dtype), minlength=len(seen))
                 more[:len(seen)] += seen
                 seen = more
         found = np.flatnonzero(seen)
@@ -54,8 +59,9 @@ def _code_table(spark: SparkSession, path: str) -> ans.Frequencies:
     return ans.Frequencies(rows["id"].to_numpy(), rows["count"].to_numpy())
 
 
-def write_token_store(documents: DataFrame, path: str, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Write ``documents`` (``doc_id``, ``token_ids``) to a new store at ``path``.
+def write_token_store(documents: DataFrame, path: str, dtype: str = "<u4", block_tokens: int = BLOCK_TOKENS) -> None:
+    """Write ``documents`` (``doc_id``, ``token_ids`` of NumPy type ``dtype``) to a new store at
+    ``path``.
 
     Documents are sorted by ``doc_id``, those without one first; rows with the same one follow
     each other in an order given by their ids' hash, so even many such rows spread over tasks. A
@@ -64,26 +70,26 @@ def write_token_store(documents: DataFrame, path: str, block_tokens: int = BLOCK
     """
     spark = documents.sparkSession
     rows = written(documents.select("doc_id", "token_ids"), "token-ids")
-    count_ids(rows).coalesce(1).write.parquet(f"{path}/frequencies")
-    table = _code_table(spark, path)
+    count_ids(rows, dtype).coalesce(1).write.parquet(f"{path}/frequencies")
+    table, width = _code_table(spark, path), np.dtype(dtype).itemsize
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, start = TaskContext.get().partitionId(), 0, 0
         doc_ids, held, size = [], [], 0
 
         def close() -> pa.RecordBatch:
-            found = ans.encode(np.frombuffer(b"".join(held), dtype="<u4"), table)
+            found = ans.encode(_ids(held, dtype), table)
             return pa.RecordBatch.from_pylist([{
                 "part": part, "block": block, "start": start, "n_tokens": found.count, "doc_ids": doc_ids,
-                "ends": np.cumsum([len(x) // 4 for x in held]), "words": found.words.tobytes(),
+                "ends": np.cumsum([len(x) // width for x in held]), "words": found.words.tobytes(),
                 "lanes": found.states.shape[1], "states": found.states.tobytes(), "places": found.places,
                 "checksum": found.checksum}], schema=_BLOCK)
 
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["token_ids"]):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["token_ids"].to_pylist()):
                 doc_ids.append(doc_id)
-                held.append(ids.as_py() or b"")
-                size += len(held[-1]) // 4
+                held.append(ids or b"")
+                size += len(held[-1]) // width
                 if size >= block_tokens:
                     yield close()
                     doc_ids, held, block, start, size = [], [], block + 1, start + size, 0
@@ -96,8 +102,8 @@ def write_token_store(documents: DataFrame, path: str, block_tokens: int = BLOCK
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``token_ids`` of every document
-    in the store at ``path``. A block whose ids don't match its checksum is an error."""
+    """``doc_id``, ``start`` (ids of all documents before it) and ``token_ids`` (little-endian
+    unsigned 32-bit numbers) of every document in the store at ``path``. A block whose ids don't match its checksum is an error."""
     blocks, table = spark.read.parquet(f"{path}/blocks"), _code_table(spark, path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
