@@ -27,7 +27,7 @@ class Settings:
     # The two models placed side by side in the model comparison.
     compare_a: str = "v1"
     compare_b: str = "v2"
-    # Relative rank accuracy of the sketch that brackets medians before the exact pass.
+    # Relative rank accuracy of approximate medians.
     median_sketch_accuracy: int = 10000
 
     @property

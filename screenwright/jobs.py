@@ -18,7 +18,7 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.plans import analysis as A
 from screenwright.plans import insights as I
 from screenwright.plans import quality as Q
-from screenwright.plans import refetch, scoring, silver
+from screenwright.plans import drift, refetch, returns, scoring, silver
 from screenwright.plans.pipeline import (
     SOURCE, Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
     land_raw_snapshot as _land, load_bronze_partition as _load, quality_gate as _quality_gate,
@@ -41,16 +41,12 @@ _BUILT: dict[tuple, Warehouse] = {}
 
 
 def _input_state(spark: SparkSession, root: str) -> tuple:
-    """Number, size and newest modification time of the files of each input table, as Spark's file
-    sources report them, so it works for any storage. No column is read."""
-    states = None
-    for name in [*(f"raw_{e}" for e in ENDPOINTS), *RULE_NAMES]:
-        files = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").select(
-            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        state = files.agg(F.lit(name).alias("name"), F.count("*").alias("files"), F.sum("file_size").alias("size"),
-                          F.max("file_modification_time").alias("newest"))
-        states = state if states is None else states.unionByName(state)
-    return tuple(sorted(tuple(row) for row in states.collect()))
+    """Number, size, newest modification time and names of the input tables' files. Spark lists the
+    files without opening them, so it works for any storage and costs the same for any rows."""
+    tables = [f"{root.rstrip('/')}/{name}.parquet" for name in [*(f"raw_{e}" for e in ENDPOINTS), *RULE_NAMES]]
+    files = spark.read.format("binaryFile").load(tables)
+    return tuple(files.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
+                           F.sum(F.xxhash64("path", "length").cast("decimal(38,0)"))).first())
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
@@ -209,6 +205,25 @@ def model_disagreement_driver(spark, root):
 def grade_runs(spark, root): return I.grade_runs(warehouse(spark, root).mart_leaderboard)
 
 
+def steady_grade_profile(spark, root):
+    wh = warehouse(spark, root)
+    return I.steady_grade_profile(wh.mart_leaderboard, wh.fct_metrics)
+
+
+def score_backtest(spark, root):
+    """Returns after each live snapshot by grade, the grades made without hindsight."""
+    wh = warehouse(spark, root)
+    path = new_run_folder(spark, "point-in-time-metrics")
+    point_in_time_metrics(spark, root).write.parquet(path)
+    metrics = spark.read.parquet(path)
+    models = wh.rule("scoring_models")
+    scores = scoring.fct_metric_scores(metrics, wh.rule("scoring_rules"), models, wh.rule("qualitative_moat"), S)
+    return returns.score_backtest(scoring.mart_leaderboard(metrics, scores, models, wh.dim_company, S), wh.fct_price_daily)
+
+
+def payload_field_drift(spark, root): return drift.payload_field_drift(_raw(warehouse(spark, root)))
+
+
 def four_week_movers(spark, root):
     wh = warehouse(spark, root)
     return I.four_week_movers(wh.mart_leaderboard, wh.fct_metrics, wh.fct_financials_snapshot)

@@ -82,7 +82,7 @@ def grade_counts(leaderboard: DataFrame, date=None, model: str = "v2") -> DataFr
     return lb.groupBy("grade").agg(F.count(F.lit(1)).alias("stocks"))
 
 
-def key_measures(metrics: DataFrame, date=None, accuracy: int = 10000) -> DataFrame:
+def key_measures(metrics: DataFrame, date=None) -> DataFrame:
     """Four headline figures as (metric, value) rows from one aggregation and one median."""
     day = on_date(metrics, date).withColumn("__all", F.lit(0))
     agg = day.groupBy("__all").agg(
@@ -90,7 +90,7 @@ def key_measures(metrics: DataFrame, date=None, accuracy: int = 10000) -> DataFr
         _r(F.avg("roe"), 2).alias("avg_roe"),
         _r(F.try_divide(F.count_if(F.col("dividend_yield").isNotNull()).cast("double"),
                         F.count(F.lit(1))) * 100, 1).alias("pct_dividend_payers"))
-    med = lower_medians(day, ["__all"], {"median_per": "per"}, accuracy)
+    med = lower_medians(day, ["__all"], {"median_per": "per"})
     wide = agg.join(med, "__all", "left")
     return wide.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
@@ -100,12 +100,11 @@ def key_measures(metrics: DataFrame, date=None, accuracy: int = 10000) -> DataFr
 
 # Magnitude
 
-def sector_median_per(metrics: DataFrame, dim: DataFrame, date=None, accuracy: int = 10000
-                      ) -> DataFrame:
+def sector_median_per(metrics: DataFrame, dim: DataFrame, date=None) -> DataFrame:
     base = join_current_dim(on_date(metrics, date).where(F.col("per").isNotNull()), dim,
                             "ticker", "inner", ["sector"])
     counts = base.groupBy("sector").agg(F.count(F.lit(1)).alias("stocks"))
-    med = lower_medians(base, ["sector"], {"median_per": "per"}, accuracy)
+    med = lower_medians(base, ["sector"], {"median_per": "per"})
     return null_safe_join(counts, med, ["sector"], "left").select("sector", "stocks", "median_per")
 
 
@@ -168,12 +167,12 @@ def per_by_month(valuation: DataFrame, ticker: str = "QXZ") -> DataFrame:
         _r(F.avg("per"), 2).alias("avg_per"))
 
 
-def sector_per_by_year(valuation: DataFrame, dim: DataFrame, accuracy: int = 10000) -> DataFrame:
+def sector_per_by_year(valuation: DataFrame, dim: DataFrame) -> DataFrame:
     """Lower median of non-NULL daily PER per sector and calendar year, across all stocks."""
     v = join_current_dim(valuation.where(F.col("per").isNotNull()), dim, "ticker", "inner",
                          ["sector"]).withColumn("year", F.year("price_date").cast("bigint"))
     counts = v.groupBy("sector", "year").agg(F.count(F.lit(1)).alias("days"))
-    med = lower_medians(v, ["sector", "year"], {"median_per": "per"}, accuracy)
+    med = lower_medians(v, ["sector", "year"], {"median_per": "per"})
     return null_safe_join(counts, med, ["sector", "year"], "left").select(
         "sector", "year", "median_per", "days")
 

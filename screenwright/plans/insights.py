@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from screenwright.config import DEFAULT_SETTINGS, Settings
 from screenwright.functions.columns import currency_guard, safe_divide
-from screenwright.operators.aggregates import approx_median
+from screenwright.operators.aggregates import approx_median, group_median
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import join_current_dim
 from screenwright.operators.topk import top_k
 from screenwright.plans.analysis import on_date
 from screenwright.plans.metrics import METRIC_COLUMNS, same_day_quote
 from screenwright.plans.silver import annual_filings, fct_dividend_history
+from screenwright.schemas import METRICS
 
 
 def filing_eps_growth(filings: DataFrame) -> DataFrame:
@@ -153,9 +154,8 @@ def model_disagreement_driver(comparison: DataFrame, scores: DataFrame, models:
         F.round("__d.contribution_gap", 1).alias("contribution_gap"))
 
 
-def grade_runs(leaderboard: DataFrame, good: tuple[str, ...] = ("A", "B")) -> DataFrame:
-    """Maximal runs of consecutive snapshots (in each stock's own snapshot list) graded A or B
-    under a model: start, end, length and the best grade within the run."""
+def _in_runs(leaderboard: DataFrame, good: tuple[str, ...]) -> DataFrame:
+    """Rows with a good grade; ``__island`` is the same within a run of consecutive snapshots."""
     w = Window.partitionBy("ticker", "model_version").orderBy("snapshot_date")
     is_good = F.col("grade").isin(list(good))
     marked = leaderboard.select("ticker", "model_version", "snapshot_date", "grade",
@@ -163,14 +163,44 @@ def grade_runs(leaderboard: DataFrame, good: tuple[str, ...] = ("A", "B")) -> Da
                                 F.row_number().over(w).alias("__rn"))
     goods = marked.where("__good")
     wg = Window.partitionBy("ticker", "model_version").orderBy("snapshot_date")
-    islands = goods.withColumn("__island", F.col("__rn") - F.row_number().over(wg))
-    return islands.groupBy("ticker", "model_version", "__island").agg(
+    return goods.withColumn("__island", F.col("__rn") - F.row_number().over(wg))
+
+
+def grade_runs(leaderboard: DataFrame, good: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """Maximal runs of consecutive snapshots (in each stock's own snapshot list) graded A or B
+    under a model: start, end, length and the best grade within the run."""
+    return _in_runs(leaderboard, good).groupBy("ticker", "model_version", "__island").agg(
         F.min("snapshot_date").alias("run_start"), F.max("snapshot_date").alias("run_end"),
         F.count(F.lit(1)).alias("snapshots"),
         F.when(F.bool_or(F.col("grade") == "A"), F.lit("A")).otherwise(F.lit("B"))
         .alias("best_grade")).drop("__island")
 
 
+def steady_grade_profile(leaderboard: DataFrame, metrics: DataFrame, least_snapshots: int = 4,
+                         good: tuple[str, ...] = ("A", "B")) -> DataFrame:
+    """What stocks in a run of at least ``least_snapshots`` good grades have in common: the median of
+    each metric over their rows in such runs and over all other rows of the model.
+
+    A stock counts once per snapshot. Every model and metric has a row; medians are lower medians
+    of the non-NULL values, NULL when there are none.
+    """
+    run = Window.partitionBy("ticker", "model_version", "__island")
+    steady = _in_runs(leaderboard, good).withColumn("__length", F.count(F.lit(1)).over(run)).where(
+        F.col("__length") >= least_snapshots).select("ticker", "model_version", "snapshot_date", F.lit(True).alias("steady"))
+    rows = (leaderboard.select("ticker", "model_version", "snapshot_date")
+            .join(steady, ["ticker", "model_version", "snapshot_date"], "left")
+            .withColumn("steady", F.coalesce("steady", F.lit(False)))
+            .join(metrics.select("ticker", "snapshot_date", *METRICS), ["ticker", "snapshot_date"], "left"))
+    medians = group_median(rows, ["model_version", "steady"], {m: m for m in METRICS}).unpivot(
+        ["model_version", "steady"], METRICS, "metric", "median")
+    stocks = rows.groupBy("model_version").agg(F.count_distinct(F.when(F.col("steady"), F.col("ticker"))).alias("steady_stocks"))
+    wide = medians.groupBy("model_version", "metric").agg(
+        F.max(F.when(F.col("steady"), F.col("median"))).alias("steady_median"),
+        F.max(F.when(~F.col("steady"), F.col("median"))).alias("other_median"))
+    return wide.join(stocks, "model_version").select(
+        "model_version", "metric", "steady_stocks", "steady_median", "other_median")
+
+
 def four_week_movers(leaderboard: DataFrame, metrics: DataFrame, fin_snapshot: DataFrame,
                      model: str = "v2", date=None, weeks: int = 4, k: int = 20, slack_days: int = 6,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -83,23 +83,18 @@ def mart_data_quality(metrics: DataFrame, metric_cols: list[str] | None = None)
 def mart_sector_valuation(metrics: DataFrame, valuation: DataFrame, dim: DataFrame,
                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Latest PER, PBR and ROE of each stock against its sector's lower medians at the latest
-    snapshot and over the last three years of daily valuations (negatives included). A NULL
-    sector forms a group of its own but gets NULL medians."""
-    acc = settings.median_sketch_accuracy
+    snapshot and over the last three years of daily valuations (negatives included), which are
+    scanned once. A NULL sector forms a group of its own but gets NULL medians."""
     latest = join_current_dim(latest_snapshot(metrics, "snapshot_date"), dim, "ticker", "inner",
                               ["sector", "name"])
     now = group_median(latest.where(F.col("sector").isNotNull()), ["sector"],
                        {"sector_per_median": "per", "sector_pbr_median": "pbr",
-                        "sector_roe_median": "roe"}, accuracy=acc)
+                        "sector_roe_median": "roe"})
     recent = join_current_dim(trailing_period(valuation, "price_date", 3), dim, "ticker",
                               "inner", ["sector"]).where(F.col("sector").isNotNull())
-    hist = group_median(recent, ["sector"], {"sector_per_median_3yr": "per",
-                                             "sector_pbr_median_3yr": "pbr"},
-                        accuracy=acc)
-    flags = recent.groupBy("sector").agg(F.bool_or("is_reconstructed")
-                                         .alias("includes_reconstructed"))
-    out = latest.join(now, "sector", "left").join(hist, "sector", "left").join(
-        flags, "sector", "left")
+    hist = group_median(recent, ["sector"], {"sector_per_median_3yr": "per", "sector_pbr_median_3yr": "pbr"},
+                        any_of={"includes_reconstructed": "is_reconstructed"})
+    out = latest.join(now, "sector", "left").join(hist, "sector", "left")
 
     def vs(a, b):
         return F.round(safe_divide(F.col(a), F.col(b)), 2)

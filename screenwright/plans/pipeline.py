@@ -32,20 +32,18 @@ LAYOUT = {
     "stg_financials": (["snapshot_date"], ["ticker"]),
     "stg_dividends": (["snapshot_date"], ["ticker"]),
     "dim_company": ([], ["ticker", "valid_from"]),
-    "fct_price_daily": DATED_TABLES["fct_price_daily"],
     "annual_filings": ([], ["ticker", "period_end"]),
     "fct_financials_snapshot": (["snapshot_date"], ["ticker"]),
     "fct_dividend_history": ([], ["ticker", "fiscal_year"]),
     "fct_metrics": (["snapshot_date"], ["ticker"]),
-    "fct_valuation_daily": ([], ["ticker", "price_date"]),
     "int_metrics_unpivot": (["snapshot_date"], ["ticker", "metric"]),
     "fct_metric_scores": (["snapshot_date"], ["ticker", "model_version"]),
     "mart_leaderboard": (["snapshot_date"], ["model_version", "rank"]),
     "mart_model_comparison": (["snapshot_date"], ["ticker"]),
     "mart_score_history": (["snapshot_date"], ["ticker", "model_version"]),
     "mart_sector_valuation": ([], ["sector", "ticker"]),
-    "mart_price_history": ([], ["ticker", "price_date"]),
     "mart_data_quality": ([], ["snapshot_date", "metric"]),
+    **DATED_TABLES,
 }
 
 
@@ -275,8 +273,8 @@ def quality_gate(spark: SparkSession, storage: Storage, rules: dict[str, DataFra
 
 
 def _stored_gold_audit(spark: SparkSession, storage: Storage) -> DataFrame:
-    """Gold check counts over the Gold tables as they are stored (previous build), with every
-    row failing when no Gold table has been written yet."""
+    """Gold check counts over the Gold tables as they are stored (previous build). When no Gold table
+    has been written yet, nothing was counted: ``violations`` is NULL and no Gold check has passed."""
     if any(read_if_written(spark, storage.table("gold", n)) is None for n in
            ("fct_metrics", "mart_leaderboard", "fct_metric_scores")):
         rows = [(c, "gold", None, False) for c in

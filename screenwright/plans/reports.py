@@ -52,8 +52,7 @@ def report_sector(metrics: DataFrame, dim: DataFrame, sector_valuation: DataFram
         F.count_if(F.col("dividend_yield").isNotNull()).alias("__payers"))
     sizes = share_of_total(sizes, "stock_count", "pct_of_universe", 1)
     med = lower_medians(base, ["sector"], {"median_per": "per", "median_pbr": "pbr",
-                                           "median_roe": "roe"},
-                        settings.median_sketch_accuracy)
+                                           "median_roe": "roe"})
     hist = sector_valuation.groupBy("sector").agg(
         F.max("sector_per_median_3yr").alias("median_per_3yr"),
         F.bool_or("includes_reconstructed").alias("includes_reconstructed"))

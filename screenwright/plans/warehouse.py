@@ -22,13 +22,14 @@ from screenwright.sources.tables import materialize_table
 
 # Tables read by several later tables; written once per build when the warehouse has a store.
 SHARED_TABLES = frozenset({
-    "stg_quote", "stg_financials", "dim_company", "fct_price_daily", "fct_financials_snapshot",
+    "stg_quote", "stg_prices", "stg_financials", "dim_company", "fct_price_daily", "fct_financials_snapshot",
     "fct_dividend_history", "fct_metrics", "fct_valuation_daily", "fct_metric_scores",
     "mart_leaderboard", "mart_price_history", "mart_sector_valuation",
 })
 
 # Of these, the tables that are partitioned by a date: (partition columns, clustering columns).
-DATED_TABLES = {"fct_price_daily": (["price_date"], ["ticker"])}
+DATED_TABLES = {name: (["price_date"], ["ticker"]) for name in (
+    "fct_price_daily", "fct_valuation_daily", "mart_price_history")}
 
 RULE_NAMES = ("exchange_mapping", "scoring_rules", "scoring_models", "qualitative_moat")
 

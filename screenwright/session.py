@@ -10,15 +10,15 @@ from pyspark.sql import SparkSession
 # Session settings the library relies on: UTC for every date derived from a timestamp, ANSI
 # arithmetic, adaptive execution (coalescing, skew-join and rebalance splitting) on.
 #
-# Adaptive coalescing aims at total/parallelism bytes
-# per task but never below ``minPartitionSize``; at the default 1 MB a small shuffle collapses
-# into one task, which then writes every date folder of a partitioned table one file after
-# another. Large shuffles still aim at the 64 MB advisory size.
+# Adaptive coalescing aims at total/parallelism bytes per task but never below ``minPartitionSize``.
+# At its default of 1 MB a small shuffle collapses into one task, which then writes every date folder
+# of a partitioned table one file after another. Large shuffles still aim at the 64 MB advisory size.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",

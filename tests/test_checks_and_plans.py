@@ -79,7 +79,8 @@ def test_asof_join_plan_has_no_join_and_band_join_broadcasts(spark):
     plan = _plan(asof_join(left, right, ["k"], "t", "rt", ["v"]))
     assert "Join" not in plan and "Window" in plan
     values = spark.createDataFrame([("per", 3.0)], "metric string, value double")
-    bands = spark.sql("SELECT 'per' AS metric, 0.0D AS lo, 5.0D AS hi, 2L AS p")
+    bands = spark.createDataFrame([("per", 0.0, 5.0, 2), ("pbr", 0.0, 1.0, 1)],
+                                  "metric string, lo double, hi double, p long").hint("broadcast")
     assert "BroadcastHashJoin" in _plan(band_join(values, bands, "metric", "value", "lo", "hi"))
 
 

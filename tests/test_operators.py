@@ -60,8 +60,7 @@ def _brute_lower_median(values):
     return vals[math.ceil(len(vals) / 2) - 1] if vals else None
 
 
-@pytest.mark.parametrize("accuracy", [10, 10000])
-def test_lower_median_exact_with_a_hot_group(spark, accuracy):
+def test_lower_median_exact_with_a_hot_group(spark):
     rng = random.Random(7)
     rows = []
     # one group holds a third of all rows, with many repeated values
@@ -72,7 +71,7 @@ def test_lower_median_exact_with_a_hot_group(spark, accuracy):
             rows.append((f"g{g}", rng.choice([None, rng.uniform(-5, 5), float(rng.randint(0, 3))])))
     rows += [(None, 3.0), (None, 1.0), (None, None), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m", accuracy).collect()}
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
     groups = {}
     for g, v in rows:
         groups.setdefault(g, []).append(v)
@@ -81,6 +80,29 @@ def test_lower_median_exact_with_a_hot_group(spark, accuracy):
     assert got == want
 
 
+def test_lower_median_of_unevenly_spread_values(spark):
+    rng = random.Random(11)
+    inf = float("inf")
+    groups = {
+        "equal": [7.25] * 5000 + [1.0] * 10, "close": [1 + n * 2.0 ** -50 for n in range(3000)],
+        "wide": [rng.choice([-1, 1]) * 10.0 ** rng.randint(-300, 300) for _ in range(2001)],
+        "small": [n * 1e-200 for n in range(-40, 999)], "endless": [-inf, inf, inf, 3.0, inf], "below": [-inf, -inf, 5.0],
+        "zeros": [0.0, -0.0, 0.0, 1.0], "negative": [-rng.random() for _ in range(500)]}
+    df = spark.createDataFrame([(g, v) for g, vs in groups.items() for v in vs], "g string, v double")
+    got = {r.g: r.m for r in lower_median(df, ["g"], "v", "m").collect()}
+    assert got == {g: _brute_lower_median(vs) for g, vs in groups.items()}
+
+
+def test_medians_and_flags_scan_the_table_once(spark, scratch_dir):
+    df = spark.createDataFrame([("s", 1.0, 2.0, False), ("s", 3.0, None, True), ("t", 2.0, 1.0, False)],
+                               "g string, a double, b double, f boolean")
+    df.write.parquet(f"{scratch_dir}/t")
+    found = lower_medians(spark.read.parquet(f"{scratch_dir}/t"), ["g"], {"ma": "a", "mb": "b"}, any_of={"any": "f"})
+    assert {tuple(r) for r in found.collect()} == {("s", 1.0, 2.0, True), ("t", 2.0, 1.0, False)}
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
+
+
 def test_lower_medians_of_several_columns(spark):
     df = spark.createDataFrame(
         [("s", 1.0, 5.0), ("s", 3.0, None), ("s", 2.0, 4.0), ("t", None, None), (None, 4.0, 1.0)],
