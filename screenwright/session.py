@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 # Adaptive coalescing aims at total/parallelism bytes per task but never below ``minPartitionSize``.
 # At its default of 1 MB a small shuffle collapses into one task, which then writes every date folder
 # of a partitioned table one file after another. Large shuffles still aim at the 64 MB advisory size.
+#
+# Listing a table of many date folders starts a task for each folder by default, which takes longer
+# than the listing itself; here each of 64 tasks lists its share.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -20,6 +23,7 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.ui.enabled": "false",
