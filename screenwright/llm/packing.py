@@ -19,6 +19,7 @@ from screenwright.llm.tables import texts_of, written
 from screenwright.llm.tokenizing import TokenIds
 
 PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_TEXTS_AT_ONCE = 1000
 _TASK_BITS = 36  # sequence number inside a task; the task's number stands above these bits
 
 
@@ -34,25 +35,21 @@ def token_pieces(docs: DataFrame, token_ids: TokenIds, capacity: int = 1024, end
         encode = token_ids.encoder()
         end = np.array([end_id], dtype="<u4")
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.concatenate([encode(text), end]).astype("<u4", copy=False)
-                bounds = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
-                out += [(doc_id, n, a, b - a, ids[a:b].tobytes())
-                        for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in
-                 zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                names=["doc_id", "piece", "start", "length", "token_ids"]) if out else \
-                pa.RecordBatch.from_pylist([], schema=_PIECE_SCHEMA)
+            for first in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part, out = batch.slice(first, _TEXTS_AT_ONCE), []
+                for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
+                    ids = np.concatenate([encode(text), end]).astype("<u4", copy=False)
+                    bounds = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
+                    out += [(doc_id, n, a, b - a, ids[a:b].tobytes())
+                            for n, (a, b) in enumerate(zip(bounds, bounds[1:]))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in
+                     zip(zip(*out), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                    names=["doc_id", "piece", "start", "length", "token_ids"])
 
     return texts_of(docs).mapInArrow(cut, PIECES)
 
 
-_PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
-                           ("length", pa.int64()), ("token_ids", pa.binary())])
-
-
 class BestFit:
     """Open sequences of one task, found by the room they have left.
 
@@ -115,7 +112,7 @@ def _pack_rows(capacity: int, length_col: str, rows_at_once: int, bytes_at_once:
 
 
 def pack(items: DataFrame, capacity: int = 1024, length_col: str = "length", fan_in: int = 16,
-         carried: int = 1024, rows_at_once: int = 200_000, bytes_at_once: int = 64 << 20) -> DataFrame:
+         carried: int = 1024, rows_at_once: int = 200_000, bytes_at_once: int = 16 << 20) -> DataFrame:
     """``items`` with the ``sequence_id`` each goes to and its ``offset`` there.
 
     Items of a sequence follow each other without gaps from offset 0 and never pass ``capacity``.

@@ -25,7 +25,8 @@ WORD = re.compile(r"\w+")
 CHAIN = 64          # words of a chain; a longer text is several chains
 HEADS = (3, 4, 5, 6, 7, 8)  # letters of the beginnings and ends that count as features
 ENDS = (4,)
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
+_TEXTS_AT_ONCE = 250
 _CHAINS_AT_ONCE = 8_192
 
 
@@ -236,8 +237,8 @@ def score_toxicity(docs: DataFrame, tagger: ToxicTagger, spans_over: float = 0.5
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, float] = {}
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+                part = batch.slice(at, _TEXTS_AT_ONCE)
                 texts = part["text"].to_pylist()
                 tagged = tagger.tag(texts, known)
                 yield pa.RecordBatch.from_arrays(
