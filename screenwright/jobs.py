@@ -18,7 +18,7 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.plans import analysis as A
 from screenwright.plans import insights as I
 from screenwright.plans import quality as Q
-from screenwright.plans import drift, refetch, returns, scoring, silver
+from screenwright.plans import drift, inputs, peers, refetch, returns, scoring, silver
 from screenwright.plans.pipeline import (
     SOURCE, Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
     land_raw_snapshot as _land, load_bronze_partition as _load, quality_gate as _quality_gate,
@@ -224,6 +224,22 @@ def score_backtest(spark, root):
 def payload_field_drift(spark, root): return drift.payload_field_drift(_raw(warehouse(spark, root)))
 
 
+def metric_input_age(spark, root):
+    wh = warehouse(spark, root)
+    return inputs.metric_input_age(wh.fct_metrics, wh.fct_price_daily, wh.fct_financials_snapshot, wh.stg_quote)
+
+
+def unreadable_values(spark, root):
+    """Payload numbers that staging can't read; their fetches go to a quarantine table."""
+    return inputs.unreadable_values(_raw(warehouse(spark, root)), new_run_folder(spark, "numbers-read"),
+                                    new_run_folder(spark, "quarantine"))
+
+
+def return_peers(spark, root, k: int = 5, least_days: int = 252):
+    wh = warehouse(spark, root)
+    return peers.return_peers(wh.fct_price_daily, wh.dim_company, k, least_days)
+
+
 def four_week_movers(spark, root):
     wh = warehouse(spark, root)
     return I.four_week_movers(wh.mart_leaderboard, wh.fct_metrics, wh.fct_financials_snapshot)
