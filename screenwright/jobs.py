@@ -18,7 +18,7 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.plans import analysis as A
 from screenwright.plans import insights as I
 from screenwright.plans import quality as Q
-from screenwright.plans import drift, inputs, peers, refetch, returns, scoring, silver
+from screenwright.plans import drift, hindsight, inputs, peers, refetch, returns, scoring, silver
 from screenwright.plans.pipeline import (
     SOURCE, Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
     land_raw_snapshot as _land, load_bronze_partition as _load, quality_gate as _quality_gate,
@@ -221,6 +221,28 @@ def score_backtest(spark, root):
     return returns.score_backtest(scoring.mart_leaderboard(metrics, scores, models, wh.dim_company, S), wh.fct_price_daily)
 
 
+def metrics_as_published(spark, root):
+    """The metrics of every live snapshot from the fetches made by then, written to a new folder."""
+    wh = warehouse(spark, root)
+    path = new_run_folder(spark, "published-metrics")
+    hindsight.metrics_as_published(wh.stg_prices, wh.stg_financials, wh.stg_dividends, wh.stg_quote, S).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def metric_return_correlation(spark, root):
+    return returns.metric_return_correlation(metrics_as_published(spark, root), warehouse(spark, root).fct_price_daily)
+
+
+def published_score_revisions(spark, root):
+    """Scores of past snapshots that later fetches changed."""
+    wh = warehouse(spark, root)
+    metrics = metrics_as_published(spark, root)
+    models = wh.rule("scoring_models")
+    scores = scoring.fct_metric_scores(metrics, wh.rule("scoring_rules"), models, wh.rule("qualitative_moat"), S)
+    board = scoring.mart_leaderboard(metrics, scores, models, wh.dim_company, S)
+    return hindsight.published_score_revisions(scores, board, wh.fct_metric_scores, wh.mart_leaderboard)
+
+
 def payload_field_drift(spark, root): return drift.payload_field_drift(_raw(warehouse(spark, root)))
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenwright.config import DEFAULT_SETTINGS, Settings
-from screenwright.functions.columns import currency_guard, safe_divide
+from screenwright.functions.columns import safe_divide
 from screenwright.operators.aggregates import approx_median, group_median
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import join_current_dim
 from screenwright.operators.topk import top_k
 from screenwright.plans.analysis import on_date
-from screenwright.plans.metrics import METRIC_COLUMNS, same_day_quote
+from screenwright.plans.metrics import same_day_quote, valuation_metrics
 from screenwright.plans.silver import annual_filings, fct_dividend_history
 from screenwright.schemas import METRICS
 
@@ -38,7 +38,7 @@ def as_fetched(staged: DataFrame) -> DataFrame:
     return staged.withColumn("ticker", F.struct("ticker", F.col("snapshot_date").alias("known_from")))
 
 
-def _as_known(snapshots: DataFrame, versions: DataFrame, out: str) -> DataFrame:
+def as_known(snapshots: DataFrame, versions: DataFrame, out: str) -> DataFrame:
     """``snapshots`` with the newest version of their ticker fetched by then, as ``out``."""
     fetched = versions.select("ticker.ticker", "ticker.known_from").distinct().withColumn(
         "__version", F.struct("ticker", "known_from"))
@@ -84,31 +84,15 @@ def point_in_time_metrics(fin_snapshot: DataFrame, price_daily: DataFrame,
     filings = annual_filings(as_fetched(stg_financials), settings)
     growth = filing_eps_growth(filings).withColumnsRenamed(
         {"ticker": "__filings", "period_end": "income_period_end"})
-    priced = _as_known(priced, filings, "__filings").join(growth, ["__filings", "income_period_end"], "left")
+    priced = as_known(priced, filings, "__filings").join(growth, ["__filings", "income_period_end"], "left")
     priced = priced.withColumn("__last_year", (F.year("snapshot_date") - 1).cast("bigint"))
     paid = fct_dividend_history(as_fetched(stg_dividends))
-    divs = asof_join(_as_known(priced, paid, "__paid"),
+    divs = asof_join(as_known(priced, paid, "__paid"),
                      dividend_year_profile(paid).withColumnRenamed("ticker", "__paid"), ["__paid"], "__last_year",
                      "fiscal_year", ["dividend_per_share", "div_growth_years"], how="left")
     m = divs.join(same_day_quote(stg_quote).drop("ingested_at"), ["ticker", "snapshot_date"],
                   "left")
-    cap = F.col("close") * F.col("shares_outstanding")
-    m = m.withColumns({
-        "per": safe_divide(cap, F.col("net_income")),
-        "pbr": safe_divide(cap, F.col("stockholders_equity")),
-        "roe": safe_divide(F.col("net_income"), F.col("stockholders_equity")) * 100,
-        "fcf_yield": safe_divide(F.col("free_cash_flow"), cap) * 100,
-        "debt_ratio": safe_divide(F.col("total_liabilities"), F.col("stockholders_equity")) * 100,
-        "dividend_yield": safe_divide(F.col("dividend_per_share"), F.col("close")) * 100,
-    })
-    m = currency_guard(m, "currency", "financial_currency",
-                       {"per": F.col("trailing_pe"), "pbr": None, "fcf_yield": None})
-    m = m.withColumns({
-        "peg": F.when((F.col("per") > 0) & (F.col("eps_growth") > 0),
-                      F.col("per") / F.col("eps_growth")),
-        "div_growth_years": F.coalesce("div_growth_years", F.lit(0)).cast("bigint"),
-    })
-    return m.select(*METRIC_COLUMNS)
+    return valuation_metrics(m.withColumnRenamed("dividend_per_share", "annual_dividend"))
 
 
 def model_disagreement_driver(comparison: DataFrame, scores: DataFrame, models: DataFrame,

@@ -44,6 +44,28 @@ def same_day_quote(stg_quote: DataFrame) -> DataFrame:
                       ["ingested_at", "currency", "financial_currency", "trailing_pe"])
 
 
+def valuation_metrics(m: DataFrame) -> DataFrame:
+    """The eight metrics of rows that hold a price, a filing, the quote's currencies and trailing PE, EPS
+    growth, and the newest year's dividend with its streak; see :func:`fct_metrics`."""
+    cap = F.col("close") * F.col("shares_outstanding")
+    m = m.withColumns({
+        "per": safe_divide(cap, F.col("net_income")),
+        "pbr": safe_divide(cap, F.col("stockholders_equity")),
+        "roe": safe_divide(F.col("net_income"), F.col("stockholders_equity")) * 100,
+        "fcf_yield": safe_divide(F.col("free_cash_flow"), cap) * 100,
+        "debt_ratio": safe_divide(F.col("total_liabilities"), F.col("stockholders_equity")) * 100,
+        "dividend_yield": safe_divide(F.col("annual_dividend"), F.col("close")) * 100,
+    })
+    m = currency_guard(m, "currency", "financial_currency",
+                       {"per": F.col("trailing_pe"), "pbr": None, "fcf_yield": None})
+    m = m.withColumns({
+        "peg": F.when((F.col("per") > 0) & (F.col("eps_growth") > 0),
+                      F.col("per") / F.col("eps_growth")),
+        "div_growth_years": F.coalesce(F.col("div_growth_years"), F.lit(0)).cast("bigint"),
+    })
+    return m.select(*METRIC_COLUMNS)
+
+
 def fct_metrics(fin_snapshot: DataFrame, price_daily: DataFrame, div_history: DataFrame,
                 stg_quote: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Eight metrics per ticker and live snapshot date.
@@ -63,23 +85,7 @@ def fct_metrics(fin_snapshot: DataFrame, price_daily: DataFrame, div_history: Da
     m = (priced.join(q, ["ticker", "snapshot_date"], "left")
          .join(dividend_profile(div_history, settings), "ticker", "left")
          .join(eps_growth(fin_snapshot), "ticker", "left"))
-    cap = F.col("close") * F.col("shares_outstanding")
-    m = m.withColumns({
-        "per": safe_divide(cap, F.col("net_income")),
-        "pbr": safe_divide(cap, F.col("stockholders_equity")),
-        "roe": safe_divide(F.col("net_income"), F.col("stockholders_equity")) * 100,
-        "fcf_yield": safe_divide(F.col("free_cash_flow"), cap) * 100,
-        "debt_ratio": safe_divide(F.col("total_liabilities"), F.col("stockholders_equity")) * 100,
-        "dividend_yield": safe_divide(F.col("annual_dividend"), F.col("close")) * 100,
-    })
-    m = currency_guard(m, "currency", "financial_currency",
-                       {"per": F.col("trailing_pe"), "pbr": None, "fcf_yield": None})
-    m = m.withColumns({
-        "peg": F.when((F.col("per") > 0) & (F.col("eps_growth") > 0),
-                      F.col("per") / F.col("eps_growth")),
-        "div_growth_years": F.coalesce(F.col("div_growth_years"), F.lit(0)).cast("bigint"),
-    })
-    return m.select(*METRIC_COLUMNS)
+    return valuation_metrics(m)
 
 
 def fct_valuation_daily(price_daily: DataFrame, fin_snapshot: DataFrame, dim: DataFrame

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenwright.functions.columns import safe_divide
 from screenwright.operators.asof import asof_join
+from screenwright.operators.windows import pearson
+from screenwright.schemas import METRICS
 
 
 def following_returns(snapshots: DataFrame, price_daily: DataFrame, weeks: int = 4, slack_days: int = 6) -> DataFrame:
@@ -39,3 +41,26 @@ def score_backtest(leaderboard: DataFrame, price_daily: DataFrame) -> DataFrame:
         F.count("*").alias("stocks"), F.count("return").alias("priced_stocks"), F.avg("return").alias("avg_return"))
     return grades.join(universe, "snapshot_date").select(
         "model_version", "snapshot_date", "grade", "stocks", "priced_stocks", "avg_return", "universe_return")
+
+
+def _mean_rank(column: str, groups: list[str]) -> Column:
+    """Ascending rank within the groups; equal values share the mean of their ranks."""
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*groups, column))
+    return F.rank().over(Window.partitionBy(*groups).orderBy(column)) + (ties - 1) / 2
+
+
+def metric_return_correlation(metrics: DataFrame, price_daily: DataFrame) -> DataFrame:
+    """Rank correlation of each metric with the return over the four weeks after each snapshot.
+
+    The metrics should use no later knowledge. Stocks without the metric or the return are left out;
+    the correlation is NULL for fewer than two stocks or when either side is constant.
+    """
+    keys = ["ticker", "snapshot_date"]
+    returns = following_returns(metrics.select(*keys), price_daily.where(F.col("adj_close") < float("inf")))
+    values = metrics.select(*keys, *[F.col(m).cast("double").alias(m) for m in METRICS]).unpivot(keys, METRICS, "metric", "value")
+    rows = values.join(returns, keys).withColumn("both", F.col("value").isNotNull() & F.col("return").isNotNull())
+    groups = ["snapshot_date", "metric", "both"]
+    ranked = rows.select(*groups, *[F.when(F.col("both"), _mean_rank(c, groups)).alias(c) for c in ("value", "return")])
+    return ranked.groupBy("snapshot_date", "metric").agg(
+        F.count_if("both").alias("stocks"),
+        (F.round(pearson(F.col("value"), F.col("return")), 3) + F.lit(0.0)).alias("rank_correlation"))
