@@ -18,7 +18,7 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.plans import analysis as A
 from screenwright.plans import insights as I
 from screenwright.plans import quality as Q
-from screenwright.plans import drift, hindsight, inputs, peers, refetch, returns, scoring, silver
+from screenwright.plans import drift, hindsight, inputs, peers, refetch, refresh, returns, scoring, silver
 from screenwright.plans.pipeline import (
     SOURCE, Storage, backfill_bronze, company_history as _company_history, gold_build as _gold_build,
     land_raw_snapshot as _land, load_bronze_partition as _load, quality_gate as _quality_gate,
@@ -34,6 +34,7 @@ from screenwright.sources.rules import rule_table_counts
 
 S = DEFAULT_SETTINGS
 FIRST_RUN = dt.date(2026, 7, 15)
+NEWEST_RUN = dt.date(2026, 12, 25)
 
 
 # Warehouses built in this process, by session and input folder; see :func:`warehouse`.
@@ -359,6 +360,21 @@ def silver_build(spark, root):
     return rows
 
 
+def incremental_silver_refresh(spark, root, date: dt.date = NEWEST_RUN, path: str | None = None):
+    """Advance the Silver tables stored under ``path`` (default: a new folder) by the run of ``date``. Only
+    that run's fetches are staged, unless nothing is stored yet and the state before it must be built."""
+    wh = warehouse(spark, root)
+
+    def fetches(when):
+        return Warehouse(spark, wh.inputs | {f"raw_{e}": wh.raw(e).where(when) for e in ENDPOINTS}, S,
+                         store=new_run_folder(spark, "tables"))
+
+    run = fetches(F.col("snapshot_date") == F.lit(date))
+    return refresh.incremental_silver_refresh(
+        spark, path or new_run_folder(spark, "silver"), _tables(run, Q.STAGED), wh.rule("exchange_mapping"), date,
+        lambda: _tables(fetches(F.col("snapshot_date") < F.lit(date)), refresh.KEYS), S)
+
+
 def gold_build(spark, root):
     wh = warehouse(spark, root)
     storage = _storage(spark)
