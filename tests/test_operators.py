@@ -14,8 +14,9 @@ from screenwright.functions.columns import parse_double, parse_long, utc_date
 from screenwright.operators.aggregates import approx_median, lower_median, lower_medians
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import keyed_product, latest_batch
-from screenwright.operators.windows import growth_streak, latest_row, rank_desc_by_histogram
+from screenwright.operators.windows import growth_streak, latest_row, rank_desc_by_histogram, rolling_high_and_deviation
 from screenwright.plans.insights import trailing_per_percentile_3yr
+from screenwright.plans.marts import mart_price_history
 from screenwright.plans.scoring import pbr_by_roe_points
 
 D = dt.date
@@ -242,3 +243,40 @@ def test_dense_spine_keeps_entities_without_facts(spark):
     got = sorted(tuple(r) for r in dense_spine(entities, variants, facts, ["t", "m"],
                                                {"total": F.lit(0)}).collect())
     assert got == [("a", "v1", 7), ("a", "v2", 0), ("b", "v1", 0), ("b", "v2", 0)]
+
+
+@pytest.mark.parametrize("rows", [1, 5, 12, 252])
+def test_rolling_high_and_deviation_equal_plain_frames(spark, rows):
+    rng = random.Random(31)
+    odd = [None, None, 0.0, 1e9, 1e200, float("inf"), float("nan")]
+    data = [(k, i, rng.choice([None, rng.uniform(1, 99)]), rng.choice(odd) if k == "odd" and rng.random() < 0.02 else rng.gauss(0, 0.02))
+            for k, n in (("long", 700), ("short", 3), ("one", 1), ("odd", 900)) for i in range(n)]
+    df = spark.createDataFrame(data, "k string, i int, close double, x double")
+    frame = Window.partitionBy("k").orderBy("i").rowsBetween(1 - rows, Window.currentRow)
+    both = rolling_high_and_deviation(df, ["k"], "i", rows, ("close", "high"), ("x", "sd")).withColumns(
+        {"plain_high": F.max("close").over(frame), "plain_sd": F.stddev_samp("x").over(frame)}).collect()
+    assert len(both) == len(data)
+    for r in both:
+        assert r.high == r.plain_high
+        assert (r.sd is None) == (r.plain_sd is None), r
+        assert r.sd is None or r.sd == pytest.approx(r.plain_sd, rel=1e-9, abs=1e-12, nan_ok=True), r
+
+
+def test_rolling_signals_use_no_long_frame(spark):
+    prices = spark.createDataFrame([("a", D(2024, 1, 2), 1.0, 2.0, 3.0, False)],
+                                   "ticker string, price_date date, close double, per double, pbr double, is_reconstructed boolean")
+    plan = mart_price_history(prices)._jdf.queryExecution().optimizedPlan().toString()
+    assert "specifiedwindowframe(RowFrame, -251" not in plan and "lag(" in plan
+
+
+def test_asof_join_at_few_times_drops_rows_before_the_shuffle(spark):
+    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    prices = spark.createDataFrame([(k, d, None if i % 7 == 0 else float(i)) for k in "abc" for i, d in enumerate(days)],
+                                   "k string, rt date, v double").coalesce(1)
+    left = spark.createDataFrame([(k, t) for k in "abd" for t in (D(2023, 5, 5), days[0], days[7], days[100], D(2025, 1, 1), None)],
+                                 "k string, t date")
+    plain = asof_join(left, prices, ["k"], "t", "rt", ["v"], match_time_as="at")
+    few = asof_join(left, prices, ["k"], "t", "rt", ["v"], match_time_as="at", few_times=True)
+    assert sorted(map(str, few.collect())) == sorted(map(str, plain.collect()))
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(rt" in plan and "Join" not in plan
