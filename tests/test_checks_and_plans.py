@@ -16,6 +16,8 @@ from screenwright.config import DEFAULT_SETTINGS
 from screenwright.operators.asof import asof_join
 from screenwright.operators.joins import band_join
 from screenwright.plans import quality, scoring, silver
+from screenwright.plans.warehouse import DATED_TABLES
+from screenwright.sources.tables import materialize_table
 
 D = dt.date
 T = dt.datetime
@@ -139,3 +141,18 @@ def test_a_new_model_needs_only_rule_rows(spark, data_root):
     with_roe = wh.fct_metrics.where(F.col("roe").isNotNull()).count()
     assert v9.count() == wh.fct_metrics.count()
     assert v9.where(F.col("normalized_score") == 100.0).count() == with_roe
+
+
+def test_clean_prices_are_shuffled_once_for_their_dates(spark, scratch_dir):
+    bars = "ticker string, snapshot_date date, ingested_at timestamp, price_date date, open double, high double, low double, " \
+           "close double, adj_close double, volume bigint"
+    seen = dt.datetime(2026, 7, 15)
+    spark.createDataFrame([(t, seen.date(), seen, D(2026, 7, d), 1.0, 1.0, 1.0, float(d), 1.0, 1) for t in "ab" for d in (1, 2, 2)],
+                          bars).write.parquet(f"{scratch_dir}/bars")
+    prices = silver.fct_price_daily(spark.read.parquet(f"{scratch_dir}/bars"), silver.empty_company_history(spark).hint("broadcast"))
+    assert _plan(prices.repartition("price_date")).count("Exchange hashpartitioning") == 1
+    materialize_table(prices, f"{scratch_dir}/daily", *DATED_TABLES["fct_price_daily"])
+    written = spark.read.parquet(f"{scratch_dir}/daily")
+    assert sorted((r.ticker, r.price_date.day, r.close) for r in written.collect()) == [
+        (t, d, float(d)) for t in "ab" for d in (1, 2)]
+    assert len(written.inputFiles()) == 2
