@@ -22,7 +22,7 @@ def following_returns(snapshots: DataFrame, price_daily: DataFrame, weeks: int =
     priced = price_daily.where(F.col("adj_close") > 0).select("ticker", "price_date", "adj_close")
     ends = snapshots.select("ticker", "snapshot_date", F.explode(F.array(
         F.lit(0), F.lit(7 * weeks))).alias("days")).withColumn("at", F.date_add("snapshot_date", F.col("days")))
-    found = asof_join(ends, priced, ["ticker"], "at", "price_date", ["adj_close"], match_time_as="price_date")
+    found = asof_join(ends, priced, ["ticker"], "at", "price_date", ["adj_close"], match_time_as="price_date", few_times=True)
     price = F.when(F.col("price_date") >= F.date_sub("at", slack_days), F.col("adj_close"))
     return found.groupBy("ticker", "snapshot_date").agg(
         (safe_divide(F.max(F.when(F.col("days") > 0, price)), F.max(F.when(F.col("days") == 0, price))) - 1).alias("return"))
