@@ -156,3 +156,25 @@ def test_clean_prices_are_shuffled_once_for_their_dates(spark, scratch_dir):
     assert sorted((r.ticker, r.price_date.day, r.close) for r in written.collect()) == [
         (t, d, float(d)) for t in "ab" for d in (1, 2)]
     assert len(written.inputFiles()) == 2
+
+
+def test_statement_cells_are_neither_sorted_nor_shuffled(spark, scratch_dir):
+    # made-up cells: the newest fetch of "a" has one period only, the one of "b" has none
+    seen = dt.datetime(2026, 7, 17)
+    rows = [(t, D(2026, 7, day), seen, "income_stmt", item, end, float(day)) for t, day, end in (
+        ("a", 15, D(2024, 12, 31)), ("a", 15, D(2025, 12, 31)), ("a", 17, D(2025, 12, 31)), ("b", 15, D(2025, 12, 31)), ("b", 17, None))
+        for item in ("Net Income", "Other")]
+    spark.createDataFrame(rows, "ticker string, snapshot_date date, ingested_at timestamp, statement string, line_item string, "
+                                "period_end date, value double").write.parquet(f"{scratch_dir}/cells")
+    filings = silver.annual_filings(spark.read.parquet(f"{scratch_dir}/cells"))
+    assert [(r.ticker, r.period_end, r.net_income) for r in filings.collect()] == [("a", D(2025, 12, 31), 17.0)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with too many stocks to broadcast
+    try:
+        plan = _plan(silver.annual_filings(spark.read.parquet(f"{scratch_dir}/cells")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    steps = [line.lstrip(" :+-*()0123456789") for line in plan.splitlines()]
+    for scan in (i for i, step in enumerate(steps) if step.startswith("FileScan")):
+        above = next(s for s in reversed(steps[:scan]) if not s.startswith(("Filter", "Project", "ColumnarToRow")))
+        assert above.startswith("HashAggregate"), above
