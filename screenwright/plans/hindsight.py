@@ -17,14 +17,15 @@ from screenwright.schemas import FILING_COLUMNS
 _KEYS = ["ticker", "snapshot_date"]
 
 
-def newest_prices_as_known(stg_prices: DataFrame) -> DataFrame:
+def newest_prices_as_known(bars: DataFrame) -> DataFrame:
     """Each stock's newest close as it stood from each ``known_from`` date on.
 
-    A bar counts from its fetch on, or from its own date if that is later. All bars that start to count
-    on a date collapse to the best one before the shuffle; a running maximum then carries it on.
+    A bar counts from its fetch on, or from its own date if that is later. All ``bars`` that start to count
+    on a date collapse to the best one before the shuffle; a running maximum then carries it on. That sorts
+    them, so at size pass each fetch's newest bars only (:func:`~screenwright.plans.staging.newest_bars`).
     """
     best = F.max(F.struct("price_date", "snapshot_date", "ingested_at", "open", "high", "low", "close"))
-    steps = stg_prices.where(F.col("close").isNotNull() & F.col("price_date").isNotNull()).groupBy(
+    steps = bars.where(F.col("close").isNotNull() & F.col("price_date").isNotNull()).groupBy(
         "ticker", F.greatest("price_date", "snapshot_date").alias("known_from")).agg(best.alias("best"))
     so_far = Window.partitionBy("ticker").orderBy("known_from").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return steps.select("ticker", "known_from", F.max("best").over(so_far)["close"].alias("close"))
@@ -46,13 +47,13 @@ def _growth_as_known(filings: DataFrame, snapshots: DataFrame, stg_quote: DataFr
     return latest_growth(known, "fetch", "period_end", "eps", "eps_growth").select("fetch.*", "eps_growth")
 
 
-def metrics_as_published(stg_prices: DataFrame, stg_financials: DataFrame, stg_dividends: DataFrame, stg_quote: DataFrame,
+def metrics_as_published(bars: DataFrame, stg_financials: DataFrame, stg_dividends: DataFrame, stg_quote: DataFrame,
                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The weekly metrics of every live snapshot date as they came out on that date, from the fetches made by then.
 
     Equal to rebuilding the warehouse for each date from the fetches up to it, but all dates are
     computed at once: each fetch of filings or dividends counts as an entity of its own, and a
-    snapshot takes the newest one by its date.
+    snapshot takes the newest one by its date. ``bars`` are the newest bars of each price fetch.
     """
     fetched = stg_financials.where(F.col("snapshot_date") >= F.lit(settings.launch_date))
     snapshots = fetched.select(*_KEYS).distinct()
@@ -60,7 +61,7 @@ def metrics_as_published(stg_prices: DataFrame, stg_financials: DataFrame, stg_d
         "ticker.ticker", F.col("ticker.known_from").alias("snapshot_date"), "period_end", "filing_date", *FILING_COLUMNS)
     newest = filings.where(F.col("filing_date") <= F.col("snapshot_date")).groupBy(*_KEYS).agg(
         F.max_by(F.struct(*FILING_COLUMNS), "period_end").alias("f")).select(*_KEYS, "f.*")
-    priced = asof_join(snapshots, newest_prices_as_known(stg_prices), ["ticker"], "snapshot_date", "known_from", ["close"])
+    priced = asof_join(snapshots, newest_prices_as_known(bars), ["ticker"], "snapshot_date", "known_from", ["close"])
     paid = fct_dividend_history(as_fetched(stg_dividends))
     profile = dividend_profile(paid, settings).withColumnRenamed("ticker", "__paid")
     return valuation_metrics(

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from frames import diff_rows, rows_of_spark
 from screenwright import jobs
+from screenwright.plans.hindsight import newest_prices_as_known
 from screenwright.plans.returns import metric_return_correlation
+from screenwright.plans.staging import newest_bars, stg_prices
 from screenwright.plans.warehouse import Warehouse
 from screenwright.schemas import ENDPOINTS, METRICS
 
@@ -48,6 +50,21 @@ def test_published_metrics_and_revisions_equal_rebuilt_warehouses(spark, data_ro
         assert all(ranks[r.ticker, r.model_version] == (r.published_score, r.published_grade, r.published_rank) for r in found)
 
 
+def test_newest_bars_give_the_prices_that_all_bars_give(spark):
+    # made-up fetches: a last bar without a close, a day given twice, days after the fetch, no bar at all, a failed fetch
+    def fetch(day, bars):
+        index = ",".join(f'"2026-09-{d:02d}T04:00:00.000Z"' for d, _ in bars)
+        data = ",".join(f"[1,2,3,{close}]" for _, close in bars)
+        return "a", dt.date(2026, 9, day), dt.datetime(2026, 9, day), f'{{"columns":[],"index":[{index}],"data":[{data}]}}'
+    fetches = [fetch(4, [(1, 5), (3, 7), (3, 6), (4, "null")]), fetch(8, [(2, 1), (9, 8), (10, 9)]), fetch(11, []),
+               ("b", DAY, dt.datetime(2026, 9, 4), None)]
+    raw = spark.createDataFrame(fetches, "ticker string, snapshot_date date, ingested_at timestamp, payload string")
+    assert newest_bars(raw).count() == 4
+    found = [sorted(newest_prices_as_known(bars).collect()) for bars in (newest_bars(raw), stg_prices(raw))]
+    assert found[0] == found[1]
+    assert [(r.known_from.day, r.close) for r in found[0]] == [(4, 7.0), (8, 7.0), (9, 8.0), (10, 9.0)]
+
+
 def test_correlation_of_metrics_with_returns(spark):
     pers, returns = [5.0, 5.0, 7.0, 9.0, None, 3.0], [0.3, 0.1, 0.1, -0.2, 0.5, None]
     names = [f"T{n}" for n in range(6)]
